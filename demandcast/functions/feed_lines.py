@@ -43,7 +43,7 @@ def _integer(text: Column) -> Column:
 
 def _day(text: Column) -> Column:
     day_text = F.substring(text, 1, 10)
-    parsed = F.try_to_date(day_text, F.lit("yyyy-MM-dd"))
+    parsed = F.try_to_date(day_text, "yyyy-MM-dd")
     exact = F.date_format(parsed, "yyyy-MM-dd") == day_text
     return F.when(text.rlike(_DAY) & exact, parsed)
 
