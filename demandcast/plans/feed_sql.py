@@ -72,3 +72,7 @@ SELECT p.file_name, p.n_lines, p.n_deliveries,
        p.has_cr, CAST(coalesce(r.n_new, 0) AS BIGINT) AS n_new,
        CAST(coalesce(r.n_replayed, 0) AS BIGINT) AS n_replayed, CAST(coalesce(r.n_restated, 0) AS BIGINT) AS n_restated
 FROM per_file p LEFT JOIN counts c USING (file_name) LEFT JOIN rel r USING (file_name)"""
+
+STREAM_FEED_INGEST_SQL = f"""WITH {JUDGED}
+SELECT DISTINCT file_name, line_no, id, date, store_nbr, item_nbr, unit_sales, onpromotion
+FROM judged WHERE reason IS NULL"""

@@ -29,12 +29,20 @@ class RetailTables:
             reader = reader.schema(schema)
         return reader.parquet(self.path(name))
 
-    def exists(self, name: str) -> bool:
+    def _status(self, name: str):
         jvm = self.spark.sparkContext._jvm
         hadoop_path = jvm.org.apache.hadoop.fs.Path(self.path(name))
         fs = hadoop_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        return fs, hadoop_path
+
+    def exists(self, name: str) -> bool:
+        fs, hadoop_path = self._status(name)
         return bool(fs.exists(hadoop_path))
 
+    def is_folder(self, name: str) -> bool:
+        fs, hadoop_path = self._status(name)
+        return bool(fs.exists(hadoop_path)) and bool(fs.getFileStatus(hadoop_path).isDirectory())
+
     def store_sales(self) -> DataFrame:
         return self.read("store_sales")
 
@@ -57,10 +65,14 @@ class RetailTables:
         return self.read("sales_feed")
 
     def stream(self, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-        """Read one table as a file stream: files added to its folder later become new batches."""
-        reader = (self.spark.readStream
-                  .schema(schemas.INPUT_SCHEMAS[name])
-                  .option("pathGlobFilter", f"{name}.parquet"))
+        """Read one table as a file stream.
+
+        A table stored as a folder of part files streams that folder, so files added later
+        become new batches; a table stored as one file streams that file.
+        """
+        reader = self.spark.readStream.schema(schemas.INPUT_SCHEMAS[name])
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-        return reader.parquet(self.data_dir)
+        if self.is_folder(name):
+            return reader.parquet(self.path(name))
+        return reader.option("pathGlobFilter", f"{name}.parquet").parquet(self.data_dir)
