@@ -3,16 +3,18 @@
 ``r(h) = sum_{t=1..n-h} (x_t - m)(x_{t+h} - m) / sum_{t=1..n} (x_t - m)^2`` with ``m`` the
 series mean; both sides are centred on the same mean (unlike a Pearson correlation of the
 shifted series).  Each series is one fixed-length array, so all lags are computed inside one
-row with higher-order functions, without a self-join that would pair every day with every
-other day of its series.
+row, without a self-join that would pair every day with every other day of its series.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from demandcast.operators.grid import series_arrays
 from demandcast.schemas import SERIES_KEY
@@ -26,19 +28,33 @@ def daily_values(cells: DataFrame, first: dt.date, n_days: int, value: str = "un
     return maps.select(*SERIES_KEY, x.alias("x"))
 
 
+def _lag_ratios(n_days: int):
+    """Arrow-batched NumPy kernel: for a batch of series arrays, all lag autocorrelations."""
+
+    @F.pandas_udf(T.ArrayType(T.DoubleType()))
+    def ratios(x: pd.Series) -> pd.Series:
+        values = np.vstack(x.to_numpy()) if len(x) else np.zeros((0, n_days))
+        dev = values - values.mean(axis=1, keepdims=True)
+        denom = np.einsum("ij,ij->i", dev, dev)
+        flat = values.min(axis=1) == values.max(axis=1)
+        out = np.empty((len(values), n_days - 1))
+        for h in range(1, n_days):
+            out[:, h - 1] = np.einsum("ij,ij->i", dev[:, :-h], dev[:, h:])
+        with np.errstate(divide="ignore", invalid="ignore"):
+            out = out / denom[:, None]
+        out[flat] = np.nan
+        return pd.Series([None if f else list(r) for r, f in zip(out, flat)])
+
+    return ratios
+
+
 def autocorrelations(series: DataFrame, n_days: int) -> DataFrame:
-    """``store_nbr, item_nbr, lag, autocorrelation`` for lags 1 .. n-1; NULL for a constant series."""
-    mean = F.aggregate("x", F.lit(0.0), lambda s, v: s + v) / F.lit(float(n_days))
-    centred = series.select(*SERIES_KEY, F.array_min("x").alias("_lo"), F.array_max("x").alias("_hi"),
-                            F.transform("x", lambda v: v - mean).alias("_dev"))
-    dev = F.col("_dev")
-    denom = F.aggregate(dev, F.lit(0.0), lambda s, v: s + v * v)
-    lag_sum = F.transform(
-        F.sequence(F.lit(1), F.lit(n_days - 1)),
-        lambda h: F.aggregate(F.sequence(F.lit(0), F.lit(n_days - 1) - h), F.lit(0.0),
-                              lambda s, t: s + F.get(dev, t) * F.get(dev, t + h)))
-    ratios = F.when(F.col("_lo") != F.col("_hi"),
-                    F.transform(lag_sum, lambda v: v / denom))
-    return (centred.select(*SERIES_KEY, F.posexplode(F.coalesce(
-        ratios, F.array_repeat(F.lit(None).cast("double"), n_days - 1))).alias("_p", "autocorrelation"))
+    """``store_nbr, item_nbr, lag, autocorrelation`` for lags 1 .. n-1; NULL for a constant series.
+
+    The lag sums are a NumPy kernel over Arrow batches of series arrays; Spark partitions the
+    series and explodes the lags afterwards.
+    """
+    ratios = _lag_ratios(n_days)(F.col("x"))
+    filled = F.coalesce(ratios, F.array_repeat(F.lit(None).cast("double"), n_days - 1))
+    return (series.select(*SERIES_KEY, F.posexplode(filled).alias("_p", "autocorrelation"))
             .select(*SERIES_KEY, (F.col("_p") + 1).cast("int").alias("lag"), "autocorrelation"))
