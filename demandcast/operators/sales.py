@@ -30,13 +30,12 @@ def distinct_sales(sales: DataFrame) -> DataFrame:
 def cell_winners(sales: DataFrame, value_columns: tuple[str, ...] = ("unit_sales",)) -> DataFrame:
     """One row per (date, store_nbr, item_nbr): the values of the greatest id of that cell.
 
-    Equal ids are copies, so taking the maximum of a struct led by ``id`` both removes copies
-    and resolves restatements in one aggregation.
+    Equal ids are copies, so ``max_by(value, id)`` both removes copies and resolves
+    restatements in one aggregation (a NULL value of the greatest id is kept).  Its buffers are
+    fixed-width, so Spark plans a hash aggregation with map-side combining.
     """
-    packed = F.max(F.struct(F.col("id"), *[F.col(c) for c in value_columns])).alias("_w")
-    return (sales.groupBy(*CELL_KEY).agg(packed)
-            .select(*CELL_KEY, F.col("_w.id").alias("id"),
-                    *[F.col(f"_w.{c}").alias(c) for c in value_columns]))
+    return sales.groupBy(*CELL_KEY).agg(
+        F.max("id").alias("id"), *[F.max_by(c, "id").alias(c) for c in value_columns])
 
 
 def clean_sales(sales: DataFrame) -> DataFrame:
