@@ -149,3 +149,18 @@ def test_signs_are_canonical():
     loadings = np.array([[0.1, -0.9, 0.3], [0.5, 0.5, -0.5]])
     out = pca.canonical_signs(loadings)
     assert out[0, 1] > 0 and out[1, 0] > 0
+
+
+def test_rolling_scores_equal_single_backtests(spark, sf001):
+    from demandcast.operators.scoring import score_rows
+    tables = pca_regression.open_tables(spark, sf001)
+    origins = (dt.date(2017, 7, 16), dt.date(2017, 8, 1))
+    rolled = {r["cutoff"]: r for r in pca_regression.rolling_origin_backtest_pca(spark, sf001, origins).collect()}
+    for cutoff in origins:
+        single = score_rows(pca_regression.backtest_rows(tables.store_sales(), tables.products(), cutoff)).first()
+        assert rolled[cutoff]["n_rows"] == single["n_rows"]
+        assert rolled[cutoff]["n_invalid"] == single["n_invalid"]
+        if single["score_valid"] is None:
+            assert rolled[cutoff]["score_valid"] is None
+        else:
+            assert rolled[cutoff]["score_valid"] == pytest.approx(single["score_valid"], rel=1e-9)
