@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -46,16 +47,25 @@ def late_arrivals(ids: DataFrame, rows_per_bucket: int = ROWS_PER_ID_BUCKET) ->
     """Flags ids that arrived late: some row with a smaller id has a later date.
 
     ``ids`` holds one row per id with its date.  A running maximum over the whole table in id
-    order would run in one task, so ids are cut into contiguous id ranges: each range's
-    maximum date is a small table whose prefix maximum is taken over ranges, and the running
-    maximum inside a range is a window partitioned by range.  Returns ``id, late``.
+    order would run in one task, so ids are cut into contiguous id ranges of about
+    ``rows_per_bucket`` rows each, bounded by approximate quantiles of the ids (computed once,
+    so gaps in the id space cannot pile rows into one range).  Each range's maximum date forms
+    a small table whose prefix maximum is taken over ranges; the running maximum inside a range
+    is a window partitioned by range.  Returns ``id, late``.
     """
-    bounds = ids.agg(F.min("id").alias("lo"), F.max("id").alias("hi"), F.count(F.lit(1)).alias("n")).first()
-    if bounds["n"] == 0:
+    n = ids.count()
+    if n == 0:
         return ids.select("id", F.lit(False).alias("late"))
-    n_buckets = max(1, -(-bounds["n"] // rows_per_bucket))
-    width = max(1, -(-(bounds["hi"] - bounds["lo"] + 1) // n_buckets))
-    bucketed = ids.withColumn("_b", F.floor((F.col("id") - F.lit(bounds["lo"])) / F.lit(width)).cast("long"))
+    n_buckets = max(1, -(-n // rows_per_bucket))
+    cuts = ids.approxQuantile("id", [i / n_buckets for i in range(1, n_buckets)], 1.0 / (4 * n_buckets)) \
+        if n_buckets > 1 else []
+    inner = sorted({float(c) for c in cuts})
+    if inner:
+        bucketizer = Bucketizer(splits=[-float("inf")] + inner + [float("inf")], inputCol="_idd", outputCol="_bd")
+        bucketed = (bucketizer.transform(ids.withColumn("_idd", F.col("id").cast("double")))
+                    .withColumn("_b", F.col("_bd").cast("int")).drop("_idd", "_bd"))
+    else:
+        bucketed = ids.withColumn("_b", F.lit(0))
     bucket_max = bucketed.groupBy("_b").agg(F.max("date").alias("_bmax"))
     before = bucket_max.select(
         "_b", F.max("_bmax").over(Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1))

@@ -112,3 +112,17 @@ def test_appends_with_one_load_id_apply_once(spark):
     store.append("t", df, load_id="batch-1")
     store.append("t", df, load_id="batch-2")
     assert store.read("t").count() == 10
+
+
+def test_late_arrivals_with_id_gaps_and_small_buckets(spark):
+    from demandcast.operators.quality import late_arrivals
+    # Made-up load order with a large gap in the id space and late rows on both sides of it.
+    rows = [(1, dt.date(2017, 1, 5)), (2, dt.date(2017, 1, 3)), (3, dt.date(2017, 1, 6)),
+            (4, dt.date(2017, 1, 6)), (10_000_000_000, dt.date(2017, 1, 2)),
+            (10_000_000_001, dt.date(2017, 1, 9)), (10_000_000_002, dt.date(2017, 1, 7))]
+    ids = spark.createDataFrame(rows, "id bigint, date date")
+    expected = {1: False, 2: True, 3: False, 4: False, 10_000_000_000: True,
+                10_000_000_001: False, 10_000_000_002: True}
+    for per_bucket in (1, 2, 3, 100):
+        got = {r["id"]: r["late"] for r in late_arrivals(ids, per_bucket).collect()}
+        assert got == expected
