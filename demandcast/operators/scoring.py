@@ -66,6 +66,30 @@ def score_aggregates(matched: Column | None = None) -> list[Column]:
     ]
 
 
+def partial_sums(matched: Column | None = None) -> list[Column]:
+    """Additive pieces of a score (``n_rows, n_invalid, n_valid, wsum, wtotal``), so that scores
+    of row sets processed separately can be combined by summing."""
+    keep = matched if matched is not None else F.lit(True)
+    valid = keep & ~F.col("invalid")
+    return [
+        F.count(F.when(keep, 1)).alias("n_rows"),
+        F.count(F.when(keep & F.col("invalid"), 1)).alias("n_invalid"),
+        F.count(F.when(valid, 1)).alias("n_valid"),
+        F.sum(F.when(valid, F.col("weight") * F.col("error"))).alias("wsum"),
+        F.sum(F.when(valid, F.col("weight"))).alias("wtotal"),
+    ]
+
+
+def combined_scores() -> list[Column]:
+    """``n_rows, n_invalid, score, score_valid`` from summed :func:`partial_sums` rows."""
+    n_rows = F.coalesce(F.sum("n_rows"), F.lit(0)).cast("bigint")
+    n_invalid = F.coalesce(F.sum("n_invalid"), F.lit(0)).cast("bigint")
+    ratio = F.sqrt(F.try_divide(F.sum("wsum"), F.sum("wtotal")))
+    return [n_rows.alias("n_rows"), n_invalid.alias("n_invalid"),
+            F.when((n_invalid == 0) & (n_rows > 0), ratio).alias("score"),
+            F.when(F.sum("n_valid") > 0, ratio).alias("score_valid")]
+
+
 def score_rows(rows: DataFrame, by: list[str] | None = None, log_actuals: bool = False) -> DataFrame:
     """Scores of ``rows`` (with ``unit_sales, actual_unit_sales, perishable``) per group."""
     terms = with_error_terms(rows, log_actuals=log_actuals)

@@ -14,7 +14,7 @@ from demandcast.functions.calendar import weekday
 from demandcast.functions.feed_lines import FIELDS, parse_feed_lines
 from demandcast.operators.feed import merge_by_id
 from demandcast.operators.sales import distinct_sales, log_cells
-from demandcast.operators.scoring import score_aggregates, with_error_terms
+from demandcast.operators.scoring import combined_scores, partial_sums, results_rows, with_error_terms
 from demandcast.operators.trailing import trailing_means
 from demandcast.operators.weights import weights_from_totals
 from demandcast.plans.common import HISTORY_LAST, open_store, open_tables
@@ -170,30 +170,33 @@ def stream_submission_scores(spark: SparkSession, data_dir: str, store: TableSto
                              checkpoint: str | None = None,
                              max_files_per_trigger: int | None = None) -> DataFrame:
     """Score stored runs continuously as forecast rows stream in against static sales and
-    catalog tables; the running sums live in checkpointed state, so a restart counts no row
-    twice.  Rows with id 0 never match a sale; they only register their run, without taking
-    part in the join.
+    catalog tables.
+
+    The stream itself is stateless: each micro-batch joins only its own forecast ids to the
+    sales (a semi join cuts the sales to those ids before they are de-duplicated), reduces its
+    rows to additive per-run sums, and stores them as one load named after the batch.  The run
+    scores are the sums over all loads, so a replayed batch overwrites its own load and no row
+    counts twice; runs whose rows all miss the sales still appear with ``n_rows`` 0.
     """
     store, checkpoint = _prepare(spark, store, checkpoint, "stream-submission-scores")
+    tag = _tag(checkpoint)
     tables = open_tables(spark, data_dir)
+    sales, products = tables.store_sales(), tables.products()
     forecasts = tables.stream("submitted_forecasts", max_files_per_trigger)
-    sold = (distinct_sales(tables.store_sales()).select("id", "item_nbr", F.col("unit_sales").alias("actual_unit_sales"))
-            .persist(StorageLevel.MEMORY_AND_DISK))
-    catalog = tables.products().select("item_nbr", "perishable", F.lit(True).alias("_listed"))
-    matched = (forecasts.where(F.col("id") != 0)
-               .join(sold.withColumn("_sold", F.lit(True)), "id", "left")
-               .join(catalog, "item_nbr", "left")
-               .select("run_name", "unit_sales", "actual_unit_sales", "perishable",
-                       (F.col("_sold").isNotNull() & F.col("_listed").isNotNull()).alias("_matched")))
-    unmatched = forecasts.where(F.col("id") == 0).select(
-        "run_name", "unit_sales", F.lit(None).cast("double").alias("actual_unit_sales"),
-        F.lit(None).cast("int").alias("perishable"), F.lit(False).alias("_matched"))
-    scored = (with_error_terms(matched.unionByName(unmatched))
-              .groupBy("run_name").agg(*score_aggregates(F.col("_matched"))))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        store.replace("run_scores", batch)
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        matched = results_rows(batch, sales, products).select(
+            "run_name", "unit_sales", "actual_unit_sales", "perishable", F.lit(True).alias("_matched"))
+        runs = batch.select("run_name").distinct().select(
+            "run_name", F.lit(None).cast("double").alias("unit_sales"),
+            F.lit(None).cast("double").alias("actual_unit_sales"), F.lit(None).cast("int").alias("perishable"),
+            F.lit(False).alias("_matched"))
+        parts = (with_error_terms(matched.unionByName(runs))
+                 .groupBy("run_name").agg(*partial_sums(F.col("_matched"))))
+        store.append("run_score_parts", parts, f"{tag}-{batch_id}")
+        batch.unpersist()
+        store.replace("run_scores", store.read("run_score_parts").groupBy("run_name").agg(*combined_scores()))
 
-    run_until_caught_up(scored, checkpoint, handle, "complete")
-    sold.unpersist()
+    run_until_caught_up(forecasts, checkpoint, handle)
     return store.read("run_scores")
