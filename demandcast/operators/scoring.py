@@ -21,7 +21,7 @@ def invalid_row(p: Column, a: Column, perishable: Column) -> Column:
 
 def squared_log_error(p: Column, a: Column, log_actuals: bool = False) -> Column:
     """``(ln(1+p) - ln(1+a'))^2`` with ``a' = max(a, 0)``, or ``ln(1 + max(a, 0))`` when
-    ``log_actuals`` reproduces the original backtest's double log.  NULL for an invalid p."""
+    ``log_actuals`` gives the double-log form of the score.  NULL for an invalid p."""
     actual = F.when(a < 0, F.lit(0.0)).otherwise(a)
     if log_actuals:
         actual = F.log1p(actual)

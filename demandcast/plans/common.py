@@ -1,4 +1,4 @@
-"""Shared plumbing of the jobs: the reference dates of the model runs and store handling."""
+"""Shared plumbing of the jobs: the model calendar and store handling."""
 
 from __future__ import annotations
 

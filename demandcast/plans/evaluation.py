@@ -120,8 +120,8 @@ def compare_forecast_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_log_actuals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Scores with actuals log-scaled before the score logs them again, reproducing the
-    numbers the original backtest printed."""
+    """Scores with actuals log-scaled before the score logs them again: the double-log form
+    of the backtest score, kept so that numbers printed by earlier backtests can be reproduced."""
     return score_runs(spark, data_dir, log_actuals=True)
 
 

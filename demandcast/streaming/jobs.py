@@ -13,7 +13,7 @@ from demandcast import schemas
 from demandcast.functions.calendar import weekday
 from demandcast.functions.feed_lines import FIELDS, parse_feed_lines
 from demandcast.operators.feed import merge_by_id
-from demandcast.operators.sales import distinct_sales, log_cells
+from demandcast.operators.sales import log_cells
 from demandcast.operators.scoring import combined_scores, partial_sums, results_rows, with_error_terms
 from demandcast.operators.trailing import trailing_means
 from demandcast.operators.weights import weights_from_totals
