@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -38,14 +37,14 @@ def build_session(master: str | None = None, app_name: str = "demandcast",
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Return the shared checkpoint folder, setting a local one only when none is configured.
+    """Return the shared checkpoint folder, setting one only when none is configured.
 
-    On a cluster ``spark.checkpoint.dir`` names shared storage and is used as given.  Only a
-    session without the setting (a local test session) gets a fresh folder of its own.
+    On a cluster ``spark.checkpoint.dir`` names shared storage and is used as given.  A session
+    without the setting gets a folder under the warehouse, which is shared storage as well.
     """
     current = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
     if not current:
-        current = tempfile.mkdtemp(prefix="demandcast-ckpt-")
+        current = f"{warehouse_root(spark)}/_demandcast_checkpoints"
         spark.conf.set(CHECKPOINT_CONF, current)
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(current)
