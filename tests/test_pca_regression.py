@@ -164,3 +164,20 @@ def test_rolling_scores_equal_single_backtests(spark, sf001):
             assert rolled[cutoff]["score_valid"] is None
         else:
             assert rolled[cutoff]["score_valid"] == pytest.approx(single["score_valid"], rel=1e-9)
+
+
+def test_projected_scores_are_loadings_times_windows(spark, sf001):
+    rows = pca_regression.pca_fit(spark, sf001).collect()
+    loadings = np.zeros((10, 42))
+    for r in rows:
+        loadings[r["component"] - 1, r["position"] - 1] = r["loading"]
+    _, feats = duckdb_rows(sf001, pca_regression_sql.LAGGED_WINDOW_FEATURES_SQL)
+    expected = {(r[0], r[1], r[2], r[3]): (None if r[4] is None else np.array(r[4]) @ loadings.T) for r in feats}
+    got = pca_regression.pca_project(spark, sf001).collect()
+    assert len(got) == len(expected)
+    for r in got:
+        want = expected[(r["date"], r["store_nbr"], r["item_nbr"], r["set"])]
+        if want is None:
+            assert r["scores"] is None
+        else:
+            assert np.allclose(r["scores"], want, atol=1e-9)

@@ -126,3 +126,21 @@ def test_late_arrivals_with_id_gaps_and_small_buckets(spark):
     for per_bucket in (1, 2, 3, 100):
         got = {r["id"]: r["late"] for r in late_arrivals(ids, per_bucket).collect()}
         assert got == expected
+
+
+def test_wide_table_matches_long_cells(spark, sf001):
+    first, last = dt.date(2017, 6, 1), dt.date(2017, 7, 31)
+    wide = panel.wide_log_sales(spark, sf001, first, last)
+    cells = {}
+    for r in wide.collect():
+        for c in wide.columns[2:]:
+            if r[c] is not None:
+                cells[(r["store_nbr"], r["item_nbr"], dt.date.fromisoformat(c))] = r[c]
+    _, rows = duckdb_rows(sf001, """
+        WITH r AS (SELECT *, row_number() OVER (PARTITION BY date, store_nbr, item_nbr ORDER BY id DESC) AS rn
+                   FROM store_sales WHERE date BETWEEN DATE '2017-06-01' AND DATE '2017-07-31')
+        SELECT store_nbr, item_nbr, date, ln(1 + greatest(coalesce(unit_sales, 0), 0)) FROM r WHERE rn = 1""")
+    expected = {(s, i, d): v for s, i, d, v in rows}
+    assert cells.keys() == expected.keys()
+    for k, v in expected.items():
+        assert cells[k] == pytest.approx(v, abs=1e-12)
