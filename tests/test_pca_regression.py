@@ -181,3 +181,16 @@ def test_projected_scores_are_loadings_times_windows(spark, sf001):
             assert r["scores"] is None
         else:
             assert np.allclose(r["scores"], want, atol=1e-9)
+
+
+def test_model_comparison_matches_both_forecasts(spark, sf001):
+    from demandcast.plans import moving_average
+    both = {r["id"]: r for r in pca_regression.forecast_requests_compare_models(spark, sf001).collect()}
+    ma = {r["id"]: r["unit_sales"] for r in moving_average.forecast_requests_moving_average(spark, sf001).collect()}
+    pc = {r["id"]: r["unit_sales"] for r in pca_regression.forecast_requests_pca_regression(spark, sf001).collect()}
+    assert both.keys() == ma.keys() == pc.keys()
+    for i, r in both.items():
+        for got, want in ((r["moving_average"], ma[i]), (r["pca_regression"], pc[i])):
+            assert (got is None and want is None) or got == pytest.approx(want, rel=1e-9, abs=1e-12)
+        if r["moving_average"] is not None and r["pca_regression"] is not None:
+            assert r["difference"] == pytest.approx(r["pca_regression"] - r["moving_average"], abs=1e-12)
