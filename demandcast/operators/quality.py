@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from demandcast.operators.sales import distinct_sales
+from demandcast.operators.sizing import broadcast_if_small
 from demandcast.schemas import CELL_KEY
 
 # Rows per id range when ordering the whole table by load sequence, and the most ranges used
@@ -53,11 +54,11 @@ def late_arrivals(ids: DataFrame, rows_per_bucket: int = ROWS_PER_ID_BUCKET) ->
     ``rows_per_bucket`` rows each, bounded by approximate quantiles of the ids (computed once,
     so gaps in the id space cannot pile rows into one range).  Each range's maximum date forms
     a small table whose prefix maximum is taken over ranges; the running maximum inside a range
-    is a window partitioned by range.  Returns ``id, late``.
+    is a window partitioned by range.  Returns the input columns plus ``late``.
     """
     n = ids.count()
     if n == 0:
-        return ids.select("id", F.lit(False).alias("late"))
+        return ids.withColumn("late", F.lit(False))
     n_buckets = min(MAX_ID_BUCKETS, max(1, -(-n // rows_per_bucket)))
     cuts = ids.approxQuantile("id", [i / n_buckets for i in range(1, n_buckets)], 1.0 / (4 * n_buckets)) \
         if n_buckets > 1 else []
@@ -76,21 +77,24 @@ def late_arrivals(ids: DataFrame, rows_per_bucket: int = ROWS_PER_ID_BUCKET) ->
                                 .rangeBetween(Window.unboundedPreceding, -1))
     flagged = bucketed.join(F.broadcast(before), "_b", "left").withColumn("_inside", inside)
     latest_before = F.greatest(F.col("_prior"), F.col("_inside"))
-    return flagged.select("id", F.coalesce(F.col("date") < latest_before, F.lit(False)).alias("late"))
+    return (flagged.withColumn("late", F.coalesce(F.col("date") < latest_before, F.lit(False)))
+            .drop("_b", "_prior", "_inside"))
 
 
 def sales_profile(sales: DataFrame, products: DataFrame) -> DataFrame:
     """Per store: rows, ids, restated, negative, zero, NULL units, NULL promotion, unlisted
-    and late-arriving ids."""
+    and late-arriving ids.
+
+    The distinct ids are flagged in place, without joining flags back: restatements with a
+    count over the cell, unlisted items with a broadcast semi-flag of the catalog, late
+    arrivals through the id ranges of :func:`late_arrivals`; one aggregation per store follows.
+    """
     rows = sales.groupBy("store_nbr").agg(F.count(F.lit(1)).alias("n_rows"))
-    ids = distinct_sales(sales)
-    restated = (ids.groupBy(*CELL_KEY).agg(F.count(F.lit(1)).alias("_ids"))
-                .where(F.col("_ids") > 1).select(*CELL_KEY, F.lit(True).alias("_restated")))
-    listed = products.select("item_nbr").distinct().withColumn("_listed", F.lit(True))
-    late = late_arrivals(ids.select("id", "date"))
-    flagged = (ids.join(restated, CELL_KEY, "left")
-               .join(listed, "item_nbr", "left")
-               .join(late, "id", "left"))
+    listed = broadcast_if_small(products.select("item_nbr").distinct().withColumn("_listed", F.lit(True)))
+    ids = (distinct_sales(sales)
+           .withColumn("_restated", F.count(F.lit(1)).over(Window.partitionBy(*CELL_KEY)) > 1)
+           .join(listed, "item_nbr", "left"))
+    flagged = late_arrivals(ids)
     per_store = flagged.groupBy("store_nbr").agg(
         F.count(F.lit(1)).alias("n_ids"),
         F.count(F.when(F.col("_restated"), 1)).alias("n_restated"),

@@ -124,7 +124,7 @@ def test_late_arrivals_with_id_gaps_and_small_buckets(spark):
     expected = {1: False, 2: True, 3: False, 4: False, 10_000_000_000: True,
                 10_000_000_001: False, 10_000_000_002: True}
     for per_bucket in (1, 2, 3, 100):
-        got = {r["id"]: r["late"] for r in late_arrivals(ids, per_bucket).collect()}
+        got = {r["id"]: r["late"] for r in late_arrivals(ids, per_bucket).select("id", "late").collect()}
         assert got == expected
 
 
