@@ -67,5 +67,10 @@ def test_incremental_load_restarts_to_the_merge(spark, data_root):
     assert_same_rows(final, data_dir, feed_sql.MERGE_SALES_FEED_SQL)
     commits = store.read("feed_commits")
     assert commits.count() == commits.select("file_name").distinct().count()
+    judged = store.read("feed_judged")
+    totals = commits.agg({"n_valid": "sum", "n_invalid": "sum"}).first()
+    assert totals["sum(n_valid)"] == judged.where("reason IS NULL").count()
+    assert totals["sum(n_invalid)"] == judged.where("reason IS NOT NULL").count()
+    assert store.read("feed_quarantine").count() == totals["sum(n_invalid)"]
     again = loading.apply_feed_files(store, tables.store_sales(), tables.sales_feed())
     assert_same_rows(again, data_dir, feed_sql.MERGE_SALES_FEED_SQL)
