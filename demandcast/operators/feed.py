@@ -16,19 +16,17 @@ def merge_by_id(sales: DataFrame, delivered: DataFrame) -> DataFrame:
 
     An id found in ``delivered`` (valid feed rows with ``file_name`` and ``line_no``) takes the
     values of its line with the greatest file name, then the greatest line number; NULLs in the
-    winning line replace stored values.  Other ids keep their stored row.  The winners are
-    resolved among the delivered rows only (the small side); the stored rows are de-duplicated
-    with a hash aggregation and anti-joined on the delivered ids.
+    winning line replace stored values.  Other ids keep their stored row (copies agree).  One
+    aggregation on id maximises a struct led by the priority (source, file name, line number),
+    so copies, restatements and delivery order resolve in a single shuffle.  (Measured against
+    a de-duplicate + anti-join form and a ``max_by`` form over a numeric priority: both slower.)
     """
-    winners = latest_lines(delivered)
-    kept = distinct_sales(sales).join(winners.select("id"), "id", "left_anti")
-    return kept.select("id", *_VALUES).unionByName(winners)
-
-
-def latest_lines(delivered: DataFrame) -> DataFrame:
-    """Per id, the values of the delivered line with the greatest (file_name, line_no)."""
-    best = F.max(F.struct("file_name", "line_no", *_VALUES)).alias("_w")
-    return (delivered.groupBy("id").agg(best)
+    stored = sales.select(
+        "id", F.lit(0).alias("_src"), F.lit(None).cast("string").alias("file_name"),
+        F.lit(None).cast("bigint").alias("line_no"), *_VALUES)
+    fresh = delivered.select("id", F.lit(1).alias("_src"), "file_name", "line_no", *_VALUES)
+    best = F.max(F.struct("_src", "file_name", "line_no", *_VALUES)).alias("_w")
+    return (stored.unionByName(fresh).groupBy("id").agg(best)
             .select("id", *[F.col(f"_w.{c}").alias(c) for c in _VALUES]))
 
 
