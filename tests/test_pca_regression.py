@@ -194,3 +194,17 @@ def test_model_comparison_matches_both_forecasts(spark, sf001):
             assert (got is None and want is None) or got == pytest.approx(want, rel=1e-9, abs=1e-12)
         if r["moving_average"] is not None and r["pca_regression"] is not None:
             assert r["difference"] == pytest.approx(r["pca_regression"] - r["moving_average"], abs=1e-12)
+
+
+def test_shared_panels_equal_separate_panels(spark, sf001):
+    tables = pca_regression.open_tables(spark, sf001)
+    sales, products = tables.store_sales(), tables.products()
+    shared = pca_regression.shared_panel_windows(sales, products, pca_regression.ROLLING_ORIGINS)
+    for panel_ in shared:
+        alone = pca_regression.panel_windows(sales, products, panel_.cutoff)
+        assert (panel_.first, panel_.n_days) == (alone.first, alone.n_days)
+        a = {(r["store_nbr"], r["item_nbr"]): r["log_sales"] for r in panel_.series.collect()}
+        b = {(r["store_nbr"], r["item_nbr"]): r["log_sales"] for r in alone.series.collect()}
+        assert a.keys() == b.keys()
+        for key, values in a.items():
+            assert values == pytest.approx(b[key], abs=1e-12)
