@@ -108,7 +108,7 @@ def _linked(group: pa.Table, similarity: float) -> tuple[list, list, list]:
     keys = np.array(group.column("bands").to_pylist(), np.int64)[:, :band]
     sets = [np.frombuffer(x, np.uint64) for x in group.column("grams").to_pylist()]
     sizes = np.array([len(x) for x in sets])
-    two_blocks = side.max() > side.min()
+    two_blocks = group.column("block_a")[0].as_py() != group.column("block_b")[0].as_py()
     _, ids = np.unique(np.concatenate(sets), return_inverse=True)
     first = np.concatenate([[0], np.cumsum(sizes)])
     present = np.zeros(ids.max() + 1, np.int32)
