@@ -26,9 +26,9 @@ from pyspark.sql import functions as F
 HEADER = "id,date,store_nbr,item_nbr,unit_sales,onpromotion"
 FIELDS = ["id", "date", "store_nbr", "item_nbr", "unit_sales", "onpromotion"]
 
-_INTEGER = r"^[+-]?[0-9]+$"
-_DAY = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( 00:00:00)?$"
-_DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
+_INTEGER = r"^[+-]?[0-9]+\z"
+_DAY = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( 00:00:00)?\z"
+_DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)\z"
 
 
 def _field(parts: Column, i: int) -> Column:
@@ -54,7 +54,7 @@ def parse_feed_lines(feed: DataFrame) -> DataFrame:
     Returns ``file_name, line_no, line`` plus the six typed fields and ``reason``: NULL for a
     valid line, else the first failing check.  Empty and header lines are dropped.
     """
-    text = F.regexp_replace(F.col("line"), "\r$", "")
+    text = F.regexp_replace(F.col("line"), r"\r\z", "")
     judged = (feed
               .withColumn("_text", text)
               .where((F.col("_text") != "") & (F.col("_text") != HEADER))

@@ -10,10 +10,9 @@ from demandcast.operators.sales import distinct_sales
 from demandcast.operators.sizing import broadcast_if_small
 from demandcast.schemas import CELL_KEY
 
-# Rows per id range when ordering the whole table by load sequence, and the most ranges used
-# (the table of range maxima is broadcast, so its size stays bounded as the data grows).
+# Most rows per id range when ordering the whole table by load sequence.  There are at least as
+# many ranges as shuffle partitions, so all cores take part however small the table is.
 ROWS_PER_ID_BUCKET = 1_000_000
-MAX_ID_BUCKETS = 10_000
 
 
 def values_differ(c: Column) -> Column:
@@ -59,7 +58,7 @@ def late_arrivals(ids: DataFrame, rows_per_bucket: int = ROWS_PER_ID_BUCKET) ->
     n = ids.count()
     if n == 0:
         return ids.withColumn("late", F.lit(False))
-    n_buckets = min(MAX_ID_BUCKETS, max(1, -(-n // rows_per_bucket)))
+    n_buckets = max(int(ids.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-n // rows_per_bucket))
     cuts = ids.approxQuantile("id", [i / n_buckets for i in range(1, n_buckets)], 1.0 / (4 * n_buckets)) \
         if n_buckets > 1 else []
     inner = sorted({float(c) for c in cuts})

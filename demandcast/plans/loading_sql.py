@@ -1,6 +1,6 @@
 """Reference SQL (DuckDB dialect) for the loading jobs, used as test oracles."""
 
-LOAD_SALES_TAIL_SQL = "SELECT date, store_nbr, item_nbr, unit_sales FROM store_sales WHERE id >= 101688779"
+LOAD_SALES_TAIL_SQL = "SELECT date, store_nbr, item_nbr, unit_sales FROM store_sales WHERE id >= 100000"
 
 COPY_RECENT_SALES_SQL = "SELECT * FROM store_sales WHERE date >= DATE '2016-01-01'"
 

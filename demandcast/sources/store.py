@@ -15,6 +15,7 @@ Old locations are left in place; nothing a caller passed in is ever deleted.
 
 from __future__ import annotations
 
+import hashlib
 import re
 import uuid
 
@@ -39,7 +40,6 @@ class TableStore:
         self.spark = spark
         self.database = _check_name(database)
         self.root = (root or f"{warehouse_root(spark)}/{database}.db").rstrip("/")
-        self._locations: dict[str, str] = {}
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION '{self.root}'")
 
     @classmethod
@@ -54,12 +54,10 @@ class TableStore:
         return self.spark.catalog.tableExists(f"{self.database}.{_check_name(name)}")
 
     def location(self, name: str) -> str:
-        """The table's current location (cached; this store changes it only in ``replace``)."""
-        if name not in self._locations:
-            rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(name)}") \
-                .where("col_name = 'Location'").collect()
-            self._locations[name] = rows[0]["data_type"]
-        return self._locations[name]
+        """The table's current location; looked up each time, as other stores may replace the table."""
+        rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(name)}") \
+            .where("col_name = 'Location'").collect()
+        return rows[0]["data_type"]
 
     def read(self, name: str) -> DataFrame:
         return self.spark.table(self.qualified(name))
@@ -90,16 +88,10 @@ class TableStore:
         self.spark.sql(f"REFRESH TABLE {self.qualified(name)}")
         return load_id
 
-    def read_load(self, name: str, load_id: str) -> DataFrame:
-        """The rows of one load of a table."""
-        return self.spark.read.schema(self.read(name).schema).parquet(
-            f"{self.location(name)}/load-{_safe(load_id)}")
-
     def replace(self, name: str, df: DataFrame) -> None:
         """Replace the table's rows atomically, creating the table when absent."""
         location = f"{self.root}/{name}/v-{uuid.uuid4().hex[:12]}"
         df.write.mode("errorifexists").parquet(f"{location}/load-0")
-        self._locations.pop(name, None)
         if self.exists(name):
             self.spark.sql(f"ALTER TABLE {self.qualified(name)} SET LOCATION '{location}'")
             self.spark.sql(f"REFRESH TABLE {self.qualified(name)}")
@@ -116,7 +108,6 @@ class TableStore:
         are left where they were.
         """
         self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
-        self._locations.pop(name, None)
         location = f"{self.root}/{name}/v-{uuid.uuid4().hex[:12]}"
         df.write.mode("errorifexists").partitionBy(*partition_by).parquet(location)
         self.spark.sql(f"CREATE TABLE {self.qualified(name)} USING parquet LOCATION '{location}'")
@@ -143,4 +134,6 @@ class TableStore:
 
 
 def _safe(load_id: str) -> str:
-    return re.sub(r"[^A-Za-z0-9_.-]", "_", load_id)
+    """A folder name for a load; names that need changing get a hash, so that no two loads share one."""
+    plain = re.sub(r"[^A-Za-z0-9_.-]", "_", load_id)
+    return plain if plain == load_id else f"{plain}-{hashlib.sha256(load_id.encode()).hexdigest()[:32]}"

@@ -68,15 +68,13 @@ def stream_feed_ingest(spark: SparkSession, data_dir: str, store: TableStore | N
 
 
 def stream_merge_sales_feed(spark: SparkSession, data_dir: str, store: TableStore | None = None,
-                            checkpoint: str | None = None, max_files_per_trigger: int | None = None,
-                            compact_every: int = 10) -> DataFrame:
+                            checkpoint: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Upsert delivery lines into the sales table as they stream in.
 
     The winning line per id (greatest file name, then line number) is kept in streaming state,
     so a line arriving before a lesser one still wins.  Each batch appends only its changed
-    winners to ``feed_winners`` as one load named after the batch; every ``compact_every``
-    batches, and when the stream has caught up, the sales table is swapped for the merge of
-    the starting table and all winners.  Merging again is idempotent, so the table converges
+    winners to ``feed_winners`` as one load named after the batch, and then swaps the sales
+    table for the merge of the starting table and all winners.  Merging again is idempotent, so the table converges
     to the batch merge and a replayed batch changes nothing.  A second query quarantines
     invalid lines.
     """
@@ -93,16 +91,16 @@ def stream_merge_sales_feed(spark: SparkSession, data_dir: str, store: TableStor
                                                schemas.FEED["line_no"],
                                                *[schemas.SALES[c] for c in values]]))
 
-    def compact() -> None:
+    def merge() -> None:
         store.replace("sales", merge_by_id(base, store.read("feed_winners")))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         store.append("feed_winners", batch, f"{tag}-{batch_id}")
-        if (batch_id + 1) % compact_every == 0:
-            compact()
+        merge()
 
     run_until_caught_up(winners, f"{checkpoint}/merge", handle, "update")
-    compact()
+    if not store.exists("sales"):  # no batch came
+        merge()
 
     def quarantine(batch: DataFrame, batch_id: int) -> None:
         store.append("feed_quarantine", batch, f"{tag}-q-{batch_id}")

@@ -139,7 +139,7 @@ def test_wide_table_matches_long_cells(spark, sf001):
     _, rows = duckdb_rows(sf001, """
         WITH r AS (SELECT *, row_number() OVER (PARTITION BY date, store_nbr, item_nbr ORDER BY id DESC) AS rn
                    FROM store_sales WHERE date BETWEEN DATE '2017-06-01' AND DATE '2017-07-31')
-        SELECT store_nbr, item_nbr, date, ln(1 + greatest(coalesce(unit_sales, 0), 0)) FROM r WHERE rn = 1""")
+        SELECT store_nbr, item_nbr, date, ln(1 + greatest(unit_sales, 0)) FROM r WHERE rn = 1 AND unit_sales IS NOT NULL""")
     expected = {(s, i, d): v for s, i, d, v in rows}
     assert cells.keys() == expected.keys()
     for k, v in expected.items():
