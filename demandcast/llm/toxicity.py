@@ -160,7 +160,8 @@ def fit_toxicity(texts: list[str], toxic: np.ndarray, landmarks: int = LANDMARKS
     flat = ToxicityModel(np.zeros(SYMBOLS ** 3), np.array([np.log(rate / (1 - rate)), 0, 0, 0]))
     if not 0 < toxic.sum() < len(toxic):
         return flat
-    words = [list(dict.fromkeys(_plain_words(t))) for t in texts]
+    shared: dict[str, str] = {}  # one string for each word, however many texts hold it
+    words = [[shared.setdefault(w, w) for w in dict.fromkeys(_plain_words(t))] for t in texts]
     bad, good = Counter(), Counter()
     for own, label in zip(words, toxic):
         (bad if label else good).update(own)
@@ -173,20 +174,27 @@ def fit_toxicity(texts: list[str], toxic: np.ndarray, landmarks: int = LANDMARKS
     chosen = list(dict.fromkeys(chosen + common[:landmarks - len(chosen)]))
 
     # Nyström: features of a word are its kernel values with the landmarks, times K^(-1/2).
-    marks = np.zeros((len(chosen), SYMBOLS ** 3), np.float32)
     letters = _letters_of(chosen)
     norms = _norms(int(letters.sizes.max()))[letters.sizes]
+    used = np.unique(np.concatenate([triple for triple, _, _ in letters.triples()]))
+    marks = np.zeros((len(chosen), len(used)))
     for triple, word, factor in letters.triples():
-        np.add.at(marks, (word, triple), factor / norms[word])
-    values, vectors = np.linalg.eigh((marks @ marks.T).astype(np.float64))
+        np.add.at(marks, (word, np.searchsorted(used, triple)), factor / norms[word])
+    values, vectors = np.linalg.eigh(marks @ marks.T)
     root = vectors / np.sqrt(np.maximum(values, 1e-3)) @ vectors.T
 
-    vocabulary = {w: i for i, w in enumerate(dict.fromkeys([*common, *typical]))}
+    suspects = sorted(typical, key=lambda w: (-typical[w], w))[:TRAINING_WORDS]
+    vocabulary = {w: i for i, w in enumerate(dict.fromkeys([*common, *suspects]))}
     letters = _letters_of(list(vocabulary))
-    kernel = np.stack([letters.scores(mark) for mark in marks], axis=1)
-    features = np.concatenate([kernel @ root, np.ones((len(kernel), 1))], axis=1)
+    features = np.ones((len(vocabulary), len(chosen) + 1), np.float32)
+    weights = np.zeros(SYMBOLS ** 3)
+    for i, mark in enumerate(marks):
+        weights[used] = mark
+        features[:, i] = letters.scores(weights)
+    features[:, :-1] = features[:, :-1] @ root.astype(np.float32)
     score = np.array([typical.get(w, 0.0) for w in vocabulary])
-    members = [np.array([vocabulary[w] for w in own], np.int64) for own, label in zip(words, toxic) if label and own]
+    members = [np.array([vocabulary[w] for w in own if w in vocabulary], np.int64) for own, label in zip(words, toxic) if label]
+    members = [own for own in members if len(own)]
     negatives = np.arange(len(common))
     for _ in range(3):
         witness = Counter(int(own[np.argmax(score[own])]) for own in members)
@@ -197,7 +205,8 @@ def fit_toxicity(texts: list[str], toxic: np.ndarray, landmarks: int = LANDMARKS
         labels = np.where(np.arange(len(rows)) < len(positives), 1.0, -1.0)
         machine = _support_vectors(features[rows], labels, counts)
         score = features @ machine
-    weights = (marks.T @ (root @ machine[:-1])).astype(np.float64)
+    weights = np.zeros(SYMBOLS ** 3)
+    weights[used] = marks.T @ (root @ machine[:-1])
 
     worst, n_words = [], []
     for part in text_slices(pa.array(texts, pa.large_string())):
