@@ -29,9 +29,14 @@ from demandcast.llm.text_arrays import Texts, text_slices
 TRAINING_DOCUMENTS = 8000
 LANDMARKS = 128
 TRAINING_WORDS = 40_000
+#: Score, without the bias, from which a word adds to its text's load.
+SUSPICIOUS = 1.0
+#: Part of the toxic texts that a word must stand for to count as toxic itself.
+WITNESS_SHARE = 0.02
 SPAN = 5
 DECAY = 0.7
 SYMBOLS = 64
+WORD_START = 63
 FOLDS = 5
 
 _GAPS = [(a, b) for b in range(2, SPAN) for a in range(1, b)]
@@ -53,7 +58,10 @@ def _norms(longest: int) -> np.ndarray:
 
 @dataclass
 class Letters:
-    """The letters of consecutive texts, the word each belongs to, and each text's first word."""
+    """The letters of consecutive texts, the word each belongs to, and each text's first word.
+
+    Each word begins with the letter WORD_START, which sets its stem apart from like endings.
+    """
     symbols: np.ndarray
     word: np.ndarray
     first_of_text: np.ndarray
@@ -78,7 +86,9 @@ class Letters:
         joined[1:] = (sizes[1:] == 1) & (sizes[:-1] == 1) & (text[1:] == text[:-1])
         word = np.cumsum(~joined) - 1
         first = np.searchsorted(text[~joined], np.arange(len(texts) + 1))
-        return cls(symbols[kept].astype(np.int32), np.repeat(word, sizes).astype(np.int32), first,
+        marked = np.insert(symbols[kept].astype(np.int32), starts[~joined], WORD_START)
+        sizes = sizes + ~joined
+        return cls(marked, np.repeat(word, sizes).astype(np.int32), first,
                    np.bincount(word, sizes, int(word[-1]) + 1 if len(word) else 0).astype(np.int64))
 
     def triples(self) -> Iterator[tuple[np.ndarray, np.ndarray, float]]:
@@ -116,23 +126,20 @@ class ToxicityModel:
 
     def judge(self, column: pa.Array) -> Iterator[np.ndarray]:
         for texts in text_slices(column):
-            worst, n_words = worst_words(Letters.of(texts), self.weights)
-            yield 1 / (1 + np.exp(-np.clip(_curve_inputs(worst, n_words) @ self.curve, -30, 30)))
+            yield 1 / (1 + np.exp(-np.clip(_text_features(Letters.of(texts), self.weights) @ self.curve, -30, 30)))
 
 
-def worst_words(letters: Letters, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each text the highest score of its words, and their number; the bias where it has none."""
+def _text_features(letters: Letters, weights: np.ndarray) -> np.ndarray:
+    """For each text: 1, the score of its worst word, that of all suspicious words, and its size."""
     n_words = np.diff(letters.first_of_text)
-    worst = np.full(len(n_words), -1.0)
+    worst, load = np.full(len(n_words), -1.0), np.zeros(len(n_words))
     full = np.flatnonzero(n_words)
     if len(full):
-        worst[full] = np.maximum.reduceat(letters.scores(weights), letters.first_of_text[full])
-    return worst, n_words
-
-
-def _curve_inputs(worst: np.ndarray, n_words: np.ndarray) -> np.ndarray:
+        scores, first = letters.scores(weights), letters.first_of_text[full]
+        worst[full] = np.maximum.reduceat(scores, first)
+        load[full] = np.add.reduceat(np.maximum(scores - SUSPICIOUS, 0), first)
     size = np.log1p(n_words) / 5
-    return np.stack([np.ones(len(worst)), worst, size, worst * size], axis=1)
+    return np.stack([np.ones(len(worst)), worst, np.log1p(load), size, worst * size], axis=1)
 
 
 def _support_vectors(features: np.ndarray, labels: np.ndarray, counts: np.ndarray, penalty: float = 1e-3) -> np.ndarray:
@@ -152,12 +159,11 @@ def _support_vectors(features: np.ndarray, labels: np.ndarray, counts: np.ndarra
 def fit_toxicity(texts: list[str], toxic: np.ndarray, landmarks: int = LANDMARKS) -> ToxicityModel:
     """Train on labelled texts; with no texts, or of one kind only, scores are the base rate.
 
-    A toxic text need have one toxic word only.  So its *witness*, at first the word most typical
-    of toxic texts, stands for it, against all words of the harmless texts; the trained machine
-    then picks better witnesses, twice.
+    A toxic text need have one toxic word only.  So its *witnesses*, the words most typical of toxic
+    texts, stand for it, also with a letter inserted, against all words of the harmless texts.
     """
     rate = (toxic.sum() + 1) / (len(toxic) + 2)
-    flat = ToxicityModel(np.zeros(SYMBOLS ** 3), np.array([np.log(rate / (1 - rate)), 0, 0, 0]))
+    flat = ToxicityModel(np.zeros(SYMBOLS ** 3), np.array([np.log(rate / (1 - rate)), 0, 0, 0, 0]))
     if not 0 < toxic.sum() < len(toxic):
         return flat
     shared: dict[str, str] = {}  # one string for each word, however many texts hold it
@@ -170,8 +176,10 @@ def fit_toxicity(texts: list[str], toxic: np.ndarray, landmarks: int = LANDMARKS
     common = [w for w, _ in good.most_common(TRAINING_WORDS)]
     if not common or not typical:
         return flat
-    chosen = sorted(typical, key=lambda w: (-typical[w], w))[:landmarks * 3 // 4]
-    chosen = list(dict.fromkeys(chosen + common[:landmarks - len(chosen)]))
+    witness = Counter(w for own, label in zip(words, toxic) if label for w in _witnesses(own, typical))
+    witness = {w: k for w, k in witness.items() if k >= WITNESS_SHARE * n_bad} or dict(witness)
+    suspects = sorted(witness, key=lambda w: (-witness[w], w))[:landmarks // 2]
+    chosen = list(dict.fromkeys(suspects + common[:landmarks - len(suspects)]))
 
     # Nyström: features of a word are its kernel values with the landmarks, times K^(-1/2).
     letters = _letters_of(chosen)
@@ -183,37 +191,37 @@ def fit_toxicity(texts: list[str], toxic: np.ndarray, landmarks: int = LANDMARKS
     values, vectors = np.linalg.eigh(marks @ marks.T)
     root = vectors / np.sqrt(np.maximum(values, 1e-3)) @ vectors.T
 
-    suspects = sorted(typical, key=lambda w: (-typical[w], w))[:TRAINING_WORDS]
-    vocabulary = {w: i for i, w in enumerate(dict.fromkeys([*common, *suspects]))}
-    letters = _letters_of(list(vocabulary))
-    features = np.ones((len(vocabulary), len(chosen) + 1), np.float32)
+    forms = {form: witness[w] for w in suspects for form in _with_insertions(w)} | {w: witness[w] for w in suspects}
+    negatives = [w for w in common if w not in forms]
+    if not forms or not negatives:
+        return flat
+    letters = _letters_of([*forms, *negatives])
+    features = np.ones((len(letters.sizes), len(chosen) + 1), np.float32)
     weights = np.zeros(SYMBOLS ** 3)
     for i, mark in enumerate(marks):
         weights[used] = mark
         features[:, i] = letters.scores(weights)
     features[:, :-1] = features[:, :-1] @ root.astype(np.float32)
-    score = np.array([typical.get(w, 0.0) for w in vocabulary])
-    members = [np.array([vocabulary[w] for w in own if w in vocabulary], np.int64) for own, label in zip(words, toxic) if label]
-    members = [own for own in members if len(own)]
-    negatives = np.arange(len(common))
-    for _ in range(3):
-        witness = Counter(int(own[np.argmax(score[own])]) for own in members)
-        positives = np.array(sorted(witness))
-        rows = np.concatenate([positives, negatives])
-        counts = np.concatenate([[witness[i] for i in positives.tolist()], np.sqrt([good[w] for w in common])])
-        counts[:len(positives)] *= counts[len(positives):].sum() / counts[:len(positives)].sum() / 4
-        labels = np.where(np.arange(len(rows)) < len(positives), 1.0, -1.0)
-        machine = _support_vectors(features[rows], labels, counts)
-        score = features @ machine
+    counts = np.concatenate([list(forms.values()), np.sqrt([good[w] for w in negatives])])
+    counts[:len(forms)] *= counts[len(forms):].sum() / counts[:len(forms)].sum() / 4
+    machine = _support_vectors(features, np.where(np.arange(len(features)) < len(forms), 1.0, -1.0), counts)
     weights = np.zeros(SYMBOLS ** 3)
     weights[used] = marks.T @ (root @ machine[:-1])
 
-    worst, n_words = [], []
-    for part in text_slices(pa.array(texts, pa.large_string())):
-        a, b = worst_words(Letters.of(part), weights)
-        worst.append(a)
-        n_words.append(b)
-    return ToxicityModel(weights, fit_logistic(_curve_inputs(np.concatenate(worst), np.concatenate(n_words)), toxic.astype(float)))
+    # The machine's own bias is the same for all words; the curve over texts has one instead.
+    rows = np.concatenate([_text_features(Letters.of(part), weights) for part in text_slices(pa.array(texts, pa.large_string()))])
+    return ToxicityModel(weights, fit_logistic(rows, toxic.astype(float)))
+
+
+def _witnesses(words: list[str], typical: dict[str, float]) -> list[str]:
+    """The words at least half as typical of toxic texts as the most typical one."""
+    best = max((typical[w] for w in words), default=0.0)
+    return [w for w in words if best > 0 and typical[w] >= best / 2]
+
+
+def _with_insertions(word: str) -> list[str]:
+    """The word with one letter doubled, or an x between two letters."""
+    return [word[:i] + c + word[i:] for i in range(1, len(word)) for c in (word[i - 1], "x")]
 
 
 def _plain_words(text: str) -> list[str]:

@@ -163,12 +163,29 @@ def test_toxicity_on_held_out_labels(spark, data_root):
     rows = scored.where("held_out").join(labels, "doc_id").select("score", "toxic").toPandas()
     ranks, bad = rows["score"].rank(), rows["toxic"] == 1
     area = (ranks[bad].sum() - bad.sum() * (bad.sum() + 1) / 2) / (bad.sum() * (~bad).sum())
-    assert area > 0.85
+    assert area > 0.93 and (rows["score"][bad] >= 0.5).mean() > 0.75
     model = toxicity.fit_toxicity([], np.zeros(0, np.int64))
     odd = toxicity.score_toxicity(table(spark, ODD), model).select("result.score").collect()
     assert len(odd) == len(ODD) and all(0 <= r.score <= 1 for r in odd)
 
 
+def test_disguised_insults_are_found():
+    """Made-up sentences: every insult of the training texts is found in other spellings, too."""
+    rng = random.Random(3)
+    insults = ["idiot", "moron", "scum", "clown"]
+
+    def sentence(*extra):
+        said = ["".join(rng.choice(["ta", "re", "lin", "so", "ver", "mu"]) for _ in range(rng.randint(1, 4))) for _ in range(30)]
+        return " ".join(said[:15] + list(extra) + said[15:])
+
+    texts = [sentence(*([rng.choice(insults)] if i % 4 == 0 else [])) for i in range(800)]
+    model = toxicity.fit_toxicity(texts, np.array([int(i % 4 == 0) for i in range(800)]))
+    told = [sentence(w) for w in [*insults, "idxiot", "i-d-i-o-t", "i d i o t", "MORON!", "morron", "sc.um", "cl0wn"]]
+    harmless = [sentence() for _ in range(20)]
+    scores = np.concatenate(list(model.judge(pa.array(told + harmless, pa.large_string()))))
+    assert (scores[:len(told)] >= 0.5).all() and (scores[len(told):] < 0.5).all()
+
+
 def test_quality_against_labels(spark, data_root):
     folder = os.path.join(data_root, "sf0.01")
     labels = spark.read.parquet(f"{folder}/labels.parquet").where("quality is not null")
