@@ -28,8 +28,8 @@ from demandcast.llm.tables import corpus_table
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 #: How the vocabulary's own texts were split into words before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-TEXTS_AT_ONCE = 2000
-KNOWN_PARTS = 500_000
+TEXTS_AT_ONCE = 1000
+KNOWN_PARTS = 250_000
 
 
 def read_ranks(rank_file: str) -> dict[bytes, int]:
@@ -220,6 +220,7 @@ def decode_ids(encoded: DataFrame, rank_file: str) -> DataFrame:
 def encoding_digests(encoded: DataFrame, rank_file: str) -> DataFrame:
     """Token count, and digests of the ids and of the decoded bytes, of each encoded document."""
     ids = F.col("result.ids")
+    encoded = encoded.select(F.struct("row.doc_id").alias("row"), "result")  # the texts needn't go along
     return decode_ids(encoded, rank_file).select(
         "row.doc_id", F.size(ids).cast("long").alias("n_tokens"),
         F.sha2(F.array_join(ids.cast("array<string>"), ","), 256).alias("ids_sha256"),
