@@ -31,8 +31,10 @@ LANDMARKS = 128
 TRAINING_WORDS = 40_000
 #: Score, without the bias, from which a word adds to its text's load.
 SUSPICIOUS = 1.0
-#: Part of the toxic texts that a word must stand for to count as toxic itself.
-WITNESS_SHARE = 0.02
+#: Toxic texts that a word must be in, and how many times more often than in harmless texts, to
+#: count as toxic itself.  Neither grows with the data, so insults of rare languages count as well.
+WITNESS_TEXTS = 3
+WITNESS_RATIO = 4.0
 SPAN = 5
 DECAY = 0.7
 SYMBOLS = 64
@@ -161,6 +163,8 @@ def fit_toxicity(texts: list[str], toxic: np.ndarray, landmarks: int = LANDMARKS
 
     A toxic text need have one toxic word only.  So its *witnesses*, the words most typical of toxic
     texts, stand for it, also with a letter inserted, against all words of the harmless texts.
+    Every toxic text that has a typical word keeps a witness, and every witness is a landmark;
+    common words fill the other ``landmarks``, and half as many places at least.
     """
     rate = (toxic.sum() + 1) / (len(toxic) + 2)
     flat = ToxicityModel(np.zeros(SYMBOLS ** 3), np.array([np.log(rate / (1 - rate)), 0, 0, 0, 0]))
@@ -172,14 +176,14 @@ def fit_toxicity(texts: list[str], toxic: np.ndarray, landmarks: int = LANDMARKS
     for own, label in zip(words, toxic):
         (bad if label else good).update(own)
     n_bad, n_good = toxic.sum(), len(toxic) - toxic.sum()
-    typical = {w: k * np.log((k / n_bad) / ((good[w] + 0.5) / n_good)) for w, k in bad.items()}
+    ratio = {w: (k / n_bad) / ((good[w] + 0.5) / n_good) for w, k in bad.items() if k >= min(WITNESS_TEXTS, n_bad)}
+    typical = {w: bad[w] * np.log(r) for w, r in ratio.items() if r >= WITNESS_RATIO}
     common = [w for w, _ in good.most_common(TRAINING_WORDS)]
     if not common or not typical:
         return flat
     witness = Counter(w for own, label in zip(words, toxic) if label for w in _witnesses(own, typical))
-    witness = {w: k for w, k in witness.items() if k >= WITNESS_SHARE * n_bad} or dict(witness)
-    suspects = sorted(witness, key=lambda w: (-witness[w], w))[:landmarks // 2]
-    chosen = list(dict.fromkeys(suspects + common[:landmarks - len(suspects)]))
+    suspects = sorted(witness, key=lambda w: (-witness[w], w))
+    chosen = list(dict.fromkeys(suspects + common[:max(landmarks - len(suspects), landmarks // 2)]))
 
     # Nyström: features of a word are its kernel values with the landmarks, times K^(-1/2).
     letters = _letters_of(chosen)
@@ -215,8 +219,8 @@ def fit_toxicity(texts: list[str], toxic: np.ndarray, landmarks: int = LANDMARKS
 
 def _witnesses(words: list[str], typical: dict[str, float]) -> list[str]:
     """The words at least half as typical of toxic texts as the most typical one."""
-    best = max((typical[w] for w in words), default=0.0)
-    return [w for w in words if best > 0 and typical[w] >= best / 2]
+    best = max((typical.get(w, 0.0) for w in words), default=0.0)
+    return [w for w in words if best > 0 and typical.get(w, 0.0) >= best / 2]
 
 
 def _with_insertions(word: str) -> list[str]:

@@ -169,6 +169,21 @@ def test_toxicity_on_held_out_labels(spark, data_root):
     assert len(odd) == len(ODD) and all(0 <= r.score <= 1 for r in odd)
 
 
+def test_insults_of_a_rare_language_are_found():
+    """Made-up sentences: one toxic text in a hundred uses another insult than the rest."""
+    rng = random.Random(5)
+
+    def sentence(*extra):
+        said = ["".join(rng.choice(["ta", "re", "lin", "so", "ver", "mu"]) for _ in range(rng.randint(1, 4))) for _ in range(20)]
+        return " ".join(said[:10] + list(extra) + said[10:])
+
+    toxic = [sentence("idiot") for _ in range(396)] + [sentence("talerin") for _ in range(4)]
+    texts = toxic + [sentence() for _ in range(800)]
+    model = toxicity.fit_toxicity(texts, np.array([1] * 400 + [0] * 800))
+    scores = np.concatenate(list(model.judge(pa.array([sentence("idiot"), sentence("talerin"), sentence()], pa.large_string()))))
+    assert (scores >= 0.5).tolist() == [True, True, False]
+
+
 def test_disguised_insults_are_found():
     """Made-up sentences: every insult of the training texts is found in other spellings, too."""
     rng = random.Random(3)
