@@ -1,10 +1,15 @@
-"""Line de-duplication: drop lines that repeat an earlier line, exactly or but for one edit.
+"""Line de-duplication: drop lines that repeat an earlier line, exactly or but for a few edits.
 
-Two lines are near copies if one insertion, deletion or substitution turns one into the other.
-One edit leaves at least one of a line's two halves as it was.  So each line is filed under both
+Two lines are near copies if a few insertions, deletions or substitutions turn one into the other:
+one edit below 40 characters, and one more each time the length of the shorter line doubles.
+
+One edit leaves at least one of a line's two halves as it was.  So each short line is filed under both
 halves together with its length, and probes the halves of lines of its own length and of those one
 character shorter.  Lines that meet there are verified with a banded bit-parallel edit distance.
 
+In longer lines, k edits leave one of k + 1 segments as it was, moved by as many characters as there
+are edits on either side of it.  Lines that share a segment are compared where they meet.
+
 All work is on DataFrame expressions.  The shuffles carry hashes; texts are only read again for the
 lines that met another one.
 """
@@ -18,6 +23,8 @@ from demandcast.llm.tables import broadcast_up_to, corpus_table, stored
 
 MAX_EDITS = 1
 MIN_CHARS = 10
+#: Length from which lines may differ by two edits.
+LONG_CHARS = 40
 #: Lines under one half, up to which all pairs are compared.  Larger groups are split further.
 PAIRED_LINES = 32
 
@@ -104,21 +111,91 @@ def _halves(line: Column) -> list[Column]:
             F.xxhash64(n - 1, F.lit(0), F.substring(line, F.lit(1), shorter)), F.xxhash64(n - 1, F.lit(1), F.substring(line, shorter + 2, n))]
 
 
+def allowed_edits(n: Column) -> Column:
+    """Edits by which near copies may differ if the shorter has ``n`` characters."""
+    return F.length(F.bin(F.floor(n / (LONG_CHARS // 2)).cast("long")))
+
+
+def _segments(line: Column) -> Column:
+    """(key, own) of a long line's segments: those it is filed under, and those it looks up.
+
+    The segments of a line depend on its allowed edits k only, not on its length: the first half is
+    counted from the line's start, the other from its end.  Some intact segment i has i edits before
+    it and k - i at most behind it, so it has moved by no more than that from the nearer end.
+    """
+    def of_class(n: Column, edits: Column, own: Column) -> Column:
+        size = F.floor(F.call_function("shiftleft", F.lit(LONG_CHARS // 4), edits) / (edits + 1)).cast("int")
+
+        def moved(i: Column) -> Column:
+            reach = F.least(i, edits - i)
+            start = F.when(i <= edits - i, i * size).otherwise(n - (edits + 1 - i) * size)
+            return F.transform(F.sequence(-reach, reach), lambda d: F.struct(
+                F.xxhash64(edits, i, F.substring(line, start + d + 1, size)).alias("key"), (own & (d == 0)).alias("own")))
+
+        return F.flatten(F.transform(F.sequence(F.lit(0), edits), moved))
+
+    def of_line(x: Column) -> Column:
+        n, edits = x["n"], x["edits"]
+        # Lines barely long enough for their edits also meet shorter ones, which allow one less.
+        lower = (edits > 2) & (allowed_edits(n - edits + 1) < edits)
+        return F.when(lower, F.concat(of_class(n, edits, F.lit(True)), of_class(n, edits - 1, F.lit(False)))).otherwise(
+            of_class(n, edits, F.lit(True)))
+
+    return _let(F.struct(F.length(line).alias("n"), allowed_edits(F.length(line)).alias("edits")), of_line)
+
+
+def _pair_parity(line: Column) -> Column:
+    """64 bits, each the parity of how often some pairs of adjacent letters occur.
+
+    An edit removes and adds two pairs at most, so it flips four bits at most.
+    """
+    return _let(F.split(line, ""), lambda c: F.aggregate(
+        F.sequence(F.lit(1), F.size(c) - 1), F.lit(0).cast("long"),
+        lambda bits, i: bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.hash(F.get(c, i - 1), F.get(c, i)), F.lit(64))))))
+
+
+def near_long_lines(lines: DataFrame) -> DataFrame:
+    """(line_key): the long ones of ``lines`` (id, line) that are near copies of an earlier line."""
+    lines = lines.where(F.length("line") >= LONG_CHARS)
+    # Exact copies share all segments; a short hash per line tells them from other lines.
+    filed = lines.select(F.hash("line").alias("h"), F.inline(_segments(F.col("line"))))
+    shared = filed.groupBy("key").agg(F.min("h").alias("low"), F.max("h").alias("high"), F.max("own").alias("own"))
+    shared = stored(shared.where("low < high and own").select("key"), "segments")
+    with broadcast_up_to(lines.sparkSession):
+        met = (lines.select("id", "line", F.explode(F.array_distinct(F.transform(_segments(F.col("line")), lambda x: x["key"]))).alias("key"))
+               .join(shared, "key").repartition("key")
+               .groupBy("key", _hash(F.col("line")).alias("line_key")).agg(F.min("id").alias("first_id"), F.first("line").alias("line")))
+        member = F.struct("first_id", "line_key", F.length("line").alias("n"), "line")
+        group = met.groupBy("key").agg(F.array_sort(F.collect_list(member)).alias("g"))
+        # In large groups, a look at the parities spares most distances.
+        bits = F.transform("g", lambda x: F.when(F.size("g") > PAIRED_LINES, _pair_parity(x["line"])).otherwise(F.lit(0).cast("long")))
+        group = group.select(F.arrays_zip("g", bits.alias("bits")).alias("g"))
+
+        def alike(x: Column, y: Column) -> Column:
+            a, b = x["g"], y["g"]
+            return _let(allowed_edits(F.least(a["n"], b["n"])), lambda edits: (
+                (F.abs(a["n"] - b["n"]) <= edits) & (F.bit_count(x["bits"].bitwiseXOR(y["bits"])) <= 4 * edits)
+                & (F.call_function("levenshtein", a["line"], b["line"], edits) >= 0)))
+
+        near = F.filter("g", lambda x, i: F.exists(F.slice("g", 1, i), lambda y: alike(x, y)))
+        return stored(group.select(F.explode(F.transform(near, lambda x: x["g"]["line_key"])).alias("line_key")).distinct(), "near-long")
+
+
 def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(line_key, first_id, near): lines of ``docs`` that are repeated, by the hash of the line.
 
     ``first_id`` is the least document id that holds the line.  ``near`` is true if an earlier
-    line is within one edit, so that the line isn't wanted even there.  A line is earlier if its
+    line is a near copy, so that the line isn't wanted even there.  A line is earlier if its
     first id is less, or, in the same document, its hash.
     """
     lines = lines_of(docs, id_col, text_col)
     keyed = lines.select(_hash(F.col("line")).alias("line_key"), "id",
-                         *[key.alias(f"k{i}") for i, key in enumerate(_halves(F.col("line")))])
+                         *[F.when(F.length("line") <= LONG_CHARS, key).alias(f"k{i}") for i, key in enumerate(_halves(F.col("line")))])
     firsts = stored(keyed.groupBy("line_key").agg(F.min("id").alias("first_id"), F.count(F.lit(1)).alias("n_docs"),
                                                   *[F.min(f"k{i}").alias(f"k{i}") for i in range(4)]), "lines")
 
     filed = firsts.select("line_key", "first_id", F.inline(F.array(*[
-        F.struct(F.col(f"k{i}").alias("key"), F.lit(i < 2).alias("own"), F.lit(i % 2).alias("side")) for i in range(4)])))
+        F.struct(F.col(f"k{i}").alias("key"), F.lit(i < 2).alias("own"), F.lit(i % 2).alias("side")) for i in range(4)]))).where("key is not null")
     shared = filed.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.count_if("own").alias("n_own")).where("n > 1 and n_own > 0")
     shared = stored(shared.select("key", "n"), "halves")
     with broadcast_up_to(docs.sparkSession):
@@ -163,7 +240,8 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     candidates = small.union(large_pairs).distinct()
     both = (candidates.join(texts.select(F.col("line_key").alias("earlier"), F.col("line").alias("a")), "earlier")
             .join(texts.select(F.col("line_key").alias("later"), F.col("line").alias("b")), "later"))
-    near = both.where(edit_distance_within(F.col("a"), F.col("b"), MAX_EDITS)).select(F.col("later").alias("line_key")).distinct()
+    near = both.where(edit_distance_within(F.col("a"), F.col("b"), MAX_EDITS)).select(F.col("later").alias("line_key"))
+    near = near.union(near_long_lines(lines)).distinct()
     return (firsts.join(near.withColumn("near", F.lit(True)), "line_key", "left").where("near or n_docs > 1")
             .select("line_key", "first_id", F.coalesce("near", F.lit(False)).alias("near")))
 
@@ -186,7 +264,7 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     """(row, result) for every row of ``docs``: its columns, and its text without repeated lines.
 
     ``result`` holds ``text``, ``n_lines``, ``n_repeated`` (exact copies of lines of documents with
-    lesser ids, and of earlier lines of the text itself) and ``n_near`` (one edit from an earlier
+    lesser ids, and of earlier lines of the text itself) and ``n_near`` (near copies of an earlier
     line).  Lines are compared without outer spaces.  Those with fewer than MIN_CHARS characters
     always stay, as do line breaks between kept lines.  Rows that repeat an id count as one
     document.  Null texts have no lines and stay null.

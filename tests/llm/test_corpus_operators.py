@@ -134,6 +134,28 @@ def test_repeated_lines_go(spark, monkeypatch, paired):
     assert [(found[i].n_repeated, found[i].n_near) for i in range(6)] == [(0, 0), (1, 0), (0, 1), (0, 0), (2, 0), (0, 1)]
 
 
+@pytest.mark.parametrize("paired", [32, 1])
+def test_longer_lines_may_differ_by_more_edits(spark, monkeypatch, paired):
+    """Random lines and edited copies, against the distances of all pairs."""
+    monkeypatch.setattr(line_dedup, "PAIRED_LINES", paired)
+    rng, lines = random.Random(2), []
+    for n in (39, 40, 41, 60, 79, 80, 81, 120, 160, 161, 163, 320, 322, 700):
+        line = "".join(rng.choice("abcdefgh é") for _ in range(n - 2))
+        for edits in [0, *range(1, 8), *range(1, 8)]:
+            copy = list(f"<{line}>")
+            for _ in range(edits):
+                at = rng.randrange(1, len(copy) - 1)
+                copy[at:at + rng.randint(0, 1)] = rng.choice(["", "x", "y"])
+            lines.append("".join(copy))
+    docs = table(spark, list(dict.fromkeys(lines)))
+    found = {r.doc_id for r in line_dedup.drop_repeated_lines(docs).where("result.n_near > 0").select("row.doc_id").collect()}
+    a, b = docs.select(F.col("doc_id").alias("i"), F.col("text").alias("a")), docs.select(F.col("doc_id").alias("j"), F.col("text").alias("b"))
+    n = F.least(F.length("a"), F.length("b"))
+    allowed = F.when(n < 40, 1).when(n < 80, 2).when(n < 160, 3).when(n < 320, 4).when(n < 640, 5).otherwise(6)
+    near = a.join(b, F.col("i") < F.col("j")).where((F.col("a") != F.col("b")) & (F.levenshtein("a", "b") <= allowed))
+    assert found == {r.j for r in near.select("j").distinct().collect()} and len(found) > 50
+
+
 def test_personal_data(spark):
     texts = ["mail a.b@c.org, x@y", "+1 (826) 555-4081 190.137.223.204", "card 4111 1111 1111 1111.", "1.2.3.999", None, "9" * 4000]
     found = {r.id: r for r in personal_data.find_personal_data(table(spark, texts)).collect()}
