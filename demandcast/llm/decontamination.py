@@ -184,7 +184,7 @@ def find_contamination(docs: DataFrame, items: DataFrame, text_col: str = "text"
     ``result`` holds ``n_words``; ``n_hit``, the words inside any window of ``window`` consecutive
     item words (a shorter item is one window); ``items``, the sorted ids of the items with such
     windows; ``contaminated``, whether hit words make up ``min_coverage`` of the text or more; and
-    ``clean_text``, for a contaminated text what is left without its hit passages, else null.
+    ``clean_text``, for a text with hit words what is left without their passages, else null.
     Null and empty texts have no words and are clean; so is everything if there are no items.
     Repeated items count once by id; an item without id is listed as an empty string.
     """
@@ -202,7 +202,7 @@ def find_contamination(docs: DataFrame, items: DataFrame, text_col: str = "text"
             n_hit = total[first[1:]] - total[first[:-1]]
             contaminated = (n_hit > 0) & (n_hit >= min_coverage * n_words - 1e-9)
             clean = [None] * len(texts)
-            for i in np.flatnonzero(contaminated).tolist():
+            for i in np.flatnonzero(n_hit).tolist():
                 clean[i] = _without(texts.data, words, hit, texts.offsets[i], texts.offsets[i + 1], first[i], first[i + 1])
             yield pa.StructArray.from_arrays(
                 [pa.array(n_words, pa.int64()), pa.array(n_hit, pa.int64()),

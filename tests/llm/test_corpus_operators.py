@@ -103,6 +103,15 @@ def test_tokens_match_the_libraries(spark, prose):
         assert bytes(r.decoded).decode() == (prose[r.doc_id] or "")
 
 
+def test_items_are_cut_from_long_texts(spark):
+    item = " ".join(f"item{chr(97 + i)}" for i in range(13))
+    text = f"{'before ' * 300}{item}{' after' * 300}"
+    items = spark.createDataFrame([(1, item)], "item_id long, text string")
+    found = decontamination.find_contamination(table(spark, [text, "before after"]), items).select("row.doc_id", "result.*").collect()
+    found = {r.doc_id: (r.n_hit, r.contaminated, r.clean_text) for r in found}
+    assert found == {0: (13, False, text.replace(item, "")), 1: (0, False, None)}
+
+
 def test_fingerprints_add_up_and_edits_follow_the_next_document(spark, prose):
     rows = {r.doc_id: r for r in fingerprints.compare_with_edits(table(spark, prose)).collect()}
     for i, text in enumerate(prose):
