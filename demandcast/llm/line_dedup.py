@@ -1,14 +1,22 @@
 """Line de-duplication: drop lines that repeat an earlier line, exactly or but for a few edits.
 
 Two lines are near copies if a few insertions, deletions or substitutions turn one into the other:
-one edit below 40 characters, and one more each time the length of the shorter line doubles.
+one edit below 40 characters, and one more each time the length of the shorter line doubles.  A line
+goes if an earlier one is a near copy of it, also if that one goes itself: of three lines that are one
+edit apart from each to the next, only the first stays.
 
 One edit leaves at least one of a line's two halves as it was.  So each short line is filed under both
 halves together with its length, and probes the halves of lines of its own length and of those one
-character shorter.  Lines that meet there are verified with a banded bit-parallel edit distance.
+character shorter.
 
 In longer lines, k edits leave one of k + 1 segments as it was, moved by as many characters as there
-are edits on either side of it.  Lines that share a segment are compared where they meet.
+are edits on either side of it.  Lines that share a segment are candidates.  Each is compared with the
+earliest line of every segment first, which settles whole groups of copies in linear work; only lines
+that no such comparison drops are then compared with all others under their segments, after a look at
+lengths and letter counts.
+
+Candidates are verified with a banded edit distance: a bit-parallel one for short lines, and Spark's
+own for longer ones, where it takes a fraction of the time.
 
 All work is on DataFrame expressions.  The shuffles carry hashes; texts are only read again for the
 lines that met another one.
@@ -16,17 +24,27 @@ lines that met another one.
 
 from __future__ import annotations
 
+import json
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandcast.llm.tables import broadcast_up_to, corpus_table, stored
 
 MAX_EDITS = 1
+#: Length from which lines may differ by an edit; below it, only exact repeats count.
 MIN_CHARS = 10
 #: Length from which lines may differ by two edits.
 LONG_CHARS = 40
 #: Lines under one half, up to which all pairs are compared.  Larger groups are split further.
 PAIRED_LINES = 32
+#: Longer lines under one segment that one task compares with the others there.
+GROUP_LINES = 256
+#: Edits allowed in the longest text that fits a column.
+MOST_EDITS = 27
+#: Letters whose numbers tell most pairs of lines apart.
+COUNTED = "eanirtos"
 
 
 def _let(value: Column, body) -> Column:
@@ -93,10 +111,10 @@ def _hash(text: Column) -> Column:
 
 
 def lines_of(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """(id, line): the distinct comparable lines of each document, without outer spaces."""
+    """(id, line): the distinct lines of each document that aren't empty, without outer spaces."""
     lines = F.array_distinct(F.transform(F.split(F.coalesce(F.col(text_col).cast("string"), F.lit("")), "\n"), lambda x: F.trim(x)))
     return (docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(-(1 << 63))).alias("id"), F.explode(lines).alias("line"))
-            .where(F.length("line") >= MIN_CHARS))
+            .where(F.col("line") != ""))
 
 
 def _halves(line: Column) -> list[Column]:
@@ -116,69 +134,97 @@ def allowed_edits(n: Column) -> Column:
     return F.length(F.bin(F.floor(n / (LONG_CHARS // 2)).cast("long")))
 
 
-def _segments(line: Column) -> Column:
-    """(key, own) of a long line's segments: those it is filed under, and those it looks up.
+def _segment_table() -> Column:
+    """For each number of allowed edits, where the segments of such lines begin, and their lengths.
 
-    The segments of a line depend on its allowed edits k only, not on its length: the first half is
-    counted from the line's start, the other from its end.  Some intact segment i has i edits before
-    it and k - i at most behind it, so it has moved by no more than that from the nearer end.
+    Segments depend on the allowed edits k only, not on the line's length: those of the first half are
+    counted from the line's start, the others (begin < 0) from its end.  Some intact segment i has i
+    edits before it and k - i at most behind it, so it has moved by no more than that from the nearer
+    end.  A line is filed under its own segments and looks up the moved ones.  The second list of each
+    k is for lines barely long enough for it, which also look up shorter ones that allow one edit less.
     """
-    def of_class(n: Column, edits: Column, own: Column) -> Column:
-        size = F.floor(F.call_function("shiftleft", F.lit(LONG_CHARS // 4), edits) / (edits + 1)).cast("int")
+    def of_class(k: int, own: bool) -> list[dict]:
+        size = (LONG_CHARS // 4 << k) // (k + 1)
+        return [{"tag": k * 32 + i, "begin": (i * size if i <= k - i else -(k + 1 - i) * size) + moved, "size": size, "own": own and moved == 0}
+                for i in range(k + 1) for moved in range(-min(i, k - i), min(i, k - i) + 1)]
+
+    lists = [[]] * 4 + [x for k in range(2, MOST_EDITS + 1) for x in (of_class(k, True), of_class(k, True) + of_class(k - 1, False) * (k > 2))]
+    return F.from_json(F.lit(json.dumps(lists)), "array<array<struct<tag int, begin int, size int, own boolean>>>")
 
-        def moved(i: Column) -> Column:
-            reach = F.least(i, edits - i)
-            start = F.when(i <= edits - i, i * size).otherwise(n - (edits + 1 - i) * size)
-            return F.transform(F.sequence(-reach, reach), lambda d: F.struct(
-                F.xxhash64(edits, i, F.substring(line, start + d + 1, size)).alias("key"), (own & (d == 0)).alias("own")))
 
-        return F.flatten(F.transform(F.sequence(F.lit(0), edits), moved))
+def _segment_keys(lines: DataFrame) -> DataFrame:
+    """``lines`` (of LONG_CHARS characters or more) once for each segment: key, and own if filed there."""
+    n, edits = F.col("n"), F.col("edits")
+    lines = lines.withColumn("n", F.length("line")).withColumn("edits", allowed_edits(n))
+    barely = F.when(allowed_edits(n - edits + 1) < edits, 1).otherwise(0)
+    cut = lines.select("*", F.inline(F.get(_segment_table(), 2 * edits + barely)))
+    begin = F.when(F.col("begin") >= 0, F.col("begin")).otherwise(n + F.col("begin"))
+    return cut.select(*lines.columns, F.xxhash64("tag", F.substring("line", begin + 1, F.col("size"))).alias("key"), "own")
 
-    def of_line(x: Column) -> Column:
-        n, edits = x["n"], x["edits"]
-        # Lines barely long enough for their edits also meet shorter ones, which allow one less.
-        lower = (edits > 2) & (allowed_edits(n - edits + 1) < edits)
-        return F.when(lower, F.concat(of_class(n, edits, F.lit(True)), of_class(n, edits - 1, F.lit(False)))).otherwise(
-            of_class(n, edits, F.lit(True)))
 
-    return _let(F.struct(F.length(line).alias("n"), allowed_edits(F.length(line)).alias("edits")), of_line)
+def _letter_counts(line: Column) -> Column:
+    """How often each of the COUNTED letters occurs, modulo 256, in the bytes of one number."""
+    counts = [(F.length(line) - F.length(F.replace(line, F.lit(c), F.lit("")))).bitwiseAND(F.lit(255)).cast("long") for c in COUNTED]
+    return reduce(lambda x, y: x.bitwiseOR(y), [F.shiftleft(count, 8 * i) for i, count in enumerate(counts)])
 
 
-def _pair_parity(line: Column) -> Column:
-    """64 bits, each the parity of how often some pairs of adjacent letters occur.
+def _may_be_near(one: Column, other: Column) -> Column:
+    """Whether the lengths (n, edits) and letter counts (letters) of two lines allow them to be near copies.
 
-    An edit removes and adds two pairs at most, so it flips four bits at most.
+    An edit changes the length by one at most, and two letter counts by one each.
     """
-    return _let(F.split(line, ""), lambda c: F.aggregate(
-        F.sequence(F.lit(1), F.size(c) - 1), F.lit(0).cast("long"),
-        lambda bits, i: bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.hash(F.get(c, i - 1), F.get(c, i)), F.lit(64))))))
+    edits = F.least(one["edits"], other["edits"])
+    change = F.lit(0)
+    for i in range(len(COUNTED)):
+        a, b = (F.shiftright(line["letters"], 8 * i).bitwiseAND(F.lit(255)) for line in (one, other))
+        apart = (a - b).bitwiseAND(F.lit(255))
+        change = change + F.least(apart, 256 - apart)
+    return (F.abs(one["n"] - other["n"]) <= edits) & (change <= 2 * edits)
 
 
-def near_long_lines(lines: DataFrame) -> DataFrame:
-    """(line_key): the long ones of ``lines`` (id, line) that are near copies of an earlier line."""
+def lines_with_common_segments(lines: DataFrame) -> DataFrame:
+    """(key, line_key, first_id): long ones of ``lines`` (id, line) that share a segment, by its key."""
     lines = lines.where(F.length("line") >= LONG_CHARS)
     # Exact copies share all segments; a short hash per line tells them from other lines.
-    filed = lines.select(F.hash("line").alias("h"), F.inline(_segments(F.col("line"))))
+    filed = _segment_keys(lines.select("line", F.hash("line").alias("h")))
     shared = filed.groupBy("key").agg(F.min("h").alias("low"), F.max("h").alias("high"), F.max("own").alias("own"))
     shared = stored(shared.where("low < high and own").select("key"), "segments")
     with broadcast_up_to(lines.sparkSession):
-        met = (lines.select("id", "line", F.explode(F.array_distinct(F.transform(_segments(F.col("line")), lambda x: x["key"]))).alias("key"))
-               .join(shared, "key").repartition("key")
-               .groupBy("key", _hash(F.col("line")).alias("line_key")).agg(F.min("id").alias("first_id"), F.first("line").alias("line")))
-        member = F.struct("first_id", "line_key", F.length("line").alias("n"), "line")
-        group = met.groupBy("key").agg(F.array_sort(F.collect_list(member)).alias("g"))
-        # In large groups, a look at the parities spares most distances.
-        bits = F.transform("g", lambda x: F.when(F.size("g") > PAIRED_LINES, _pair_parity(x["line"])).otherwise(F.lit(0).cast("long")))
-        group = group.select(F.arrays_zip("g", bits.alias("bits")).alias("g"))
-
-        def alike(x: Column, y: Column) -> Column:
-            a, b = x["g"], y["g"]
-            return _let(allowed_edits(F.least(a["n"], b["n"])), lambda edits: (
-                (F.abs(a["n"] - b["n"]) <= edits) & (F.bit_count(x["bits"].bitwiseXOR(y["bits"])) <= 4 * edits)
-                & (F.call_function("levenshtein", a["line"], b["line"], edits) >= 0)))
-
-        near = F.filter("g", lambda x, i: F.exists(F.slice("g", 1, i), lambda y: alike(x, y)))
-        return stored(group.select(F.explode(F.transform(near, lambda x: x["g"]["line_key"])).alias("line_key")).distinct(), "near-long")
+        met = _segment_keys(lines).join(shared, "key").select("key", _hash(F.col("line")).alias("line_key"), "id")
+        return stored(met.groupBy("key", "line_key").agg(F.min("id").alias("first_id")), "met-long")
+
+
+def near_long_lines(met: DataFrame, texts: DataFrame) -> DataFrame:
+    """(line_key): the lines of ``met`` that are near copies of an earlier one; ``texts`` has them all."""
+    # Fixed numbers of tasks, as the rows are few and small for the work that they cause.
+    n_tasks = int(met.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def verified(pairs: DataFrame) -> DataFrame:
+        pairs = pairs.select(F.col("later.line_key").alias("later"), F.col("earlier.line_key").alias("earlier"))
+        both = pairs.repartition(n_tasks, "earlier").distinct()
+        for line, text in (("earlier", "a"), ("later", "b")):
+            known = texts.select(F.col("line_key").alias(line), F.col("line").alias(text))
+            both = both.repartition(n_tasks, line).join(known.repartition(n_tasks, line), line)
+        edits = allowed_edits(F.least(F.length("a"), F.length("b")))
+        return both.where(F.call_function("levenshtein", F.col("a"), F.col("b"), edits) >= 0).select(F.col("later").alias("line_key")).distinct()
+
+    n = F.length("line")
+    figures = texts.where(n >= LONG_CHARS).select(
+        "line_key", n.alias("n"), allowed_edits(n).alias("edits"), _letter_counts(F.col("line")).alias("letters"))
+    # The order of these structs is that of the lines.
+    met = stored(met.join(figures, "line_key").select("key", F.struct("first_id", "line_key", "n", "edits", "letters").alias("line")), "candidates")
+    candidate = _may_be_near(F.col("earlier"), F.col("later")) & (F.col("earlier") < F.col("later"))
+    later = met.withColumnRenamed("line", "later")
+    groups = met.groupBy("key").agg(F.min("line").alias("first"), F.ceil(F.count(F.lit(1)) / GROUP_LINES).cast("int").alias("parts"))
+    near = stored(verified(later.join(groups.withColumnRenamed("first", "earlier"), "key").where(candidate)), "near-first")
+
+    # The open lines of a large group are dealt over several tasks, each with all earlier lines.
+    rest = later.join(near, F.col("later.line_key") == near["line_key"], "left_anti").join(groups, "key").select(
+        "key", F.pmod(F.hash("later.line_key"), "parts").alias("part"), "later")
+    others = met.withColumnRenamed("line", "earlier").join(groups, "key").where("earlier != first").select(
+        "key", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), "earlier")
+    rest, others = (side.repartition(n_tasks, "key", "part") for side in (rest, others))
+    return near.union(verified(rest.join(others.hint("merge"), ["key", "part"]).where(candidate)))
 
 
 def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -190,7 +236,7 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """
     lines = lines_of(docs, id_col, text_col)
     keyed = lines.select(_hash(F.col("line")).alias("line_key"), "id",
-                         *[F.when(F.length("line") <= LONG_CHARS, key).alias(f"k{i}") for i, key in enumerate(_halves(F.col("line")))])
+                         *[F.when(F.length("line").between(MIN_CHARS, LONG_CHARS), key).alias(f"k{i}") for i, key in enumerate(_halves(F.col("line")))])
     firsts = stored(keyed.groupBy("line_key").agg(F.min("id").alias("first_id"), F.count(F.lit(1)).alias("n_docs"),
                                                   *[F.min(f"k{i}").alias(f"k{i}") for i in range(4)]), "lines")
 
@@ -211,7 +257,8 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     # Large groups: lines within one edit are equal once the right character is left out.
     large = met.where(F.col("n") > PAIRED_LINES).select("line_key", "first_id", "key", "own", "side")
-    wanted = stored(met.select("line_key").distinct(), "met-lines")
+    met_long = lines_with_common_segments(lines)
+    wanted = stored(met.select("line_key").union(met_long.select("line_key")).distinct(), "met-lines")
     with broadcast_up_to(docs.sparkSession):
         texts = stored(lines.select(_hash(F.col("line")).alias("line_key"), "line").join(wanted, "line_key")
                        .groupBy("line_key").agg(F.first("line").alias("line")), "line-texts")
@@ -241,7 +288,7 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     both = (candidates.join(texts.select(F.col("line_key").alias("earlier"), F.col("line").alias("a")), "earlier")
             .join(texts.select(F.col("line_key").alias("later"), F.col("line").alias("b")), "later"))
     near = both.where(edit_distance_within(F.col("a"), F.col("b"), MAX_EDITS)).select(F.col("later").alias("line_key"))
-    near = near.union(near_long_lines(lines)).distinct()
+    near = near.union(near_long_lines(met_long, texts)).distinct()
     return (firsts.join(near.withColumn("near", F.lit(True)), "line_key", "left").where("near or n_docs > 1")
             .select("line_key", "first_id", F.coalesce("near", F.lit(False)).alias("near")))
 
@@ -265,9 +312,8 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
     ``result`` holds ``text``, ``n_lines``, ``n_repeated`` (exact copies of lines of documents with
     lesser ids, and of earlier lines of the text itself) and ``n_near`` (near copies of an earlier
-    line).  Lines are compared without outer spaces.  Those with fewer than MIN_CHARS characters
-    always stay, as do line breaks between kept lines.  Rows that repeat an id count as one
-    document.  Null texts have no lines and stay null.
+    line).  Lines are compared without outer spaces.  Empty lines stay, as do line breaks between
+    kept lines.  Rows that repeat an id count as one document.  Null texts have no lines and stay null.
     """
     lost = mark_repeats(docs, id_col, text_col)
     rows = docs.select(F.struct("*").alias("row"), F.coalesce(F.col(id_col).cast("long"), F.lit(-(1 << 63))).alias("id"),
@@ -275,7 +321,7 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     none = F.array().cast("array<binary>")
     rows = rows.join(lost, "id", "left").withColumns({"exact": F.coalesce("exact", none), "near": F.coalesce("near", none)})
     judged = F.transform("lines", lambda x, i: F.struct(
-        x.alias("line"), F.when(F.length(F.trim(x)) < MIN_CHARS, 0)
+        x.alias("line"), F.when(F.trim(x) == "", 0)
         .when(F.array_contains("near", _hash(F.trim(x))), 2)
         .when(F.array_contains("exact", _hash(F.trim(x))), 1)
         .when(F.array_position(F.transform("lines", lambda x: F.trim(x)), F.trim(x)) <= i, 1).otherwise(0).alias("why")))

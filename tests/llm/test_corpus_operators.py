@@ -139,8 +139,8 @@ def test_repeated_lines_go(spark, monkeypatch, paired):
     texts = [f"{line}\nshort\nshort", f" {line}\nanother line altogether", "the quick brown fox jump", "the quikc brown fox jumps",
              "another line altogether\n\nanother line altogether", "the quick brown fox jumpss", None, ""]
     found = {r.doc_id: r for r in line_dedup.drop_repeated_lines(table(spark, texts)).select("row.doc_id", "result.*").collect()}
-    assert [found[i].text for i in range(8)] == [texts[0], "another line altogether", "", texts[3], "", "", None, ""]
-    assert [(found[i].n_repeated, found[i].n_near) for i in range(6)] == [(0, 0), (1, 0), (0, 1), (0, 0), (2, 0), (0, 1)]
+    assert [found[i].text for i in range(8)] == [f"{line}\nshort", "another line altogether", "", texts[3], "", "", None, ""]
+    assert [(found[i].n_repeated, found[i].n_near) for i in range(6)] == [(1, 0), (1, 0), (0, 1), (0, 0), (2, 0), (0, 1)]
 
 
 @pytest.mark.parametrize("paired", [32, 1])
