@@ -41,8 +41,8 @@ def _tag(rows: DataFrame, origins: DataFrame, lo: str, hi: str | None) -> DataFr
 
 
 def rolling_trailing_means(cells: DataFrame, horizons=HORIZONS) -> DataFrame:
-    """Trailing means per origin: ``cutoff, store_nbr, item_nbr, ma<h>...`` for every store and
-    item observed in the origin's training rows.  ``cells`` are origin-tagged winning cells."""
+    """Trailing means per origin: ``cutoff, store_nbr, item_nbr, ma<h>...`` for every series with
+    training rows; others forecast 0.  ``cells`` are origin-tagged winning cells."""
     anchors = cells.groupBy(ORIGIN).agg(F.max("date").alias("_anchor"))
     days = cells.select(ORIGIN, "date").distinct().join(F.broadcast(anchors), ORIGIN)
     divisors = days.groupBy(ORIGIN).agg(*[
@@ -51,12 +51,9 @@ def rolling_trailing_means(cells: DataFrame, horizons=HORIZONS) -> DataFrame:
     sums = with_anchor.groupBy(ORIGIN, *SERIES_KEY).agg(*[
         F.sum(F.when(F.col("date") > F.date_sub("_anchor", h), F.col("log_sales")).otherwise(F.lit(0.0)))
         .alias(f"_s{h}") for h in horizons])
-    stores = broadcast_if_small(cells.select(ORIGIN, "store_nbr").distinct())
-    items = cells.select(ORIGIN, "item_nbr").distinct()
-    grid = items.join(stores, ORIGIN)
-    return (grid.join(sums, [ORIGIN, *SERIES_KEY], "left").join(F.broadcast(divisors), ORIGIN)
+    return (sums.join(F.broadcast(divisors), ORIGIN)
             .select(ORIGIN, *SERIES_KEY, *[
-                (F.coalesce(F.col(f"_s{h}"), F.lit(0.0)) / F.col(f"_n{h}").cast("double")).alias(f"ma{h}")
+                (F.col(f"_s{h}") / F.col(f"_n{h}").cast("double")).alias(f"ma{h}")
                 for h in horizons]))
 
 

@@ -37,23 +37,28 @@ def anchor_and_divisors(cells: DataFrame, horizons=HORIZONS) -> tuple[dt.date |
     return anchor, {h: int(counts[f"n{h}"]) for h in horizons}
 
 
-def trailing_means(cells: DataFrame, horizons=HORIZONS) -> DataFrame:
+def trailing_means(cells: DataFrame, horizons=HORIZONS, all_pairs: bool = True) -> DataFrame:
     """``store_nbr, item_nbr, ma<h>...`` for every observed store x observed item.
 
+    Without ``all_pairs``, only pairs with rows in the longest window are returned; forecasts take
+    0 for the others anyway, so they need no grid of all stores and items.
+
     ``cells`` are winning log cells (one per date, store and item) of the whole input.  Pairs
     without rows in a window get 0.  The anchor and the divisors are scalars computed first,
     so the window filter reaches the scan as a literal date bound.
     """
     anchor, divisors = anchor_and_divisors(cells, horizons)
     columns = mean_columns(horizons)
-    grid = series_grid(distinct_values(cells, "store_nbr"), distinct_values(cells, "item_nbr"))
     if anchor is None:
-        return grid.select(*SERIES_KEY, *[F.lit(None).cast("double").alias(c) for c in columns])
+        return cells.select(*SERIES_KEY, *[F.lit(None).cast("double").alias(c) for c in columns])
     recent = cells.where(F.col("date") > F.lit(anchor - dt.timedelta(days=max(horizons))))
     sums = recent.groupBy(*SERIES_KEY).agg(*[
         F.sum(F.when(F.col("date") > F.lit(anchor - dt.timedelta(days=h)), F.col("log_sales"))
               .otherwise(F.lit(0.0))).alias(f"s{h}") for h in horizons])
-    return grid.join(sums, SERIES_KEY, "left").select(
+    if all_pairs:
+        grid = series_grid(distinct_values(cells, "store_nbr"), distinct_values(cells, "item_nbr"))
+        sums = grid.join(sums, SERIES_KEY, "left")
+    return sums.select(
         *SERIES_KEY,
         *[(F.coalesce(F.col(f"s{h}"), F.lit(0.0)) / F.lit(float(divisors[h]))).alias(f"ma{h}")
           for h in horizons])

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+import sys
 
 from pyspark.sql import SparkSession
 
@@ -25,6 +26,11 @@ TRAIN_DAYS = 92
 HOLDOUT_DAYS = 15
 
 
+def report(text: str) -> None:
+    """Show a result that a job must report; standard output stays free for data."""
+    print(text, file=sys.stderr)
+
+
 def open_tables(spark: SparkSession, data_dir: str) -> RetailTables:
     return RetailTables(spark, data_dir)
 

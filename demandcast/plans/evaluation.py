@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,13 +12,19 @@ from demandcast.functions.formatting import format_fixed
 from demandcast.operators.scoring import (perishable_weight, results_rows, score_aggregates,
                                           squared_log_error, with_error_terms)
 from demandcast.plans.common import open_store, open_tables
+from demandcast.schemas import INPUT_SCHEMAS
 from demandcast.sources import TableStore
 
 DEFAULT_RUN = "backtest_pca_w42_k10"
 SUBMISSION_RUN = "dow_weight_by_store"
 
-RESULTS_COLUMNS = ["date", "store_nbr", "item_nbr", "onpromotion", "id", "perishable",
-                   "actual_unit_sales", "unit_sales", "class", "family"]
+# Selections of the results view that are scored unless the caller names others.
+DEFAULT_SELECTIONS = {
+    "day": "SELECT * FROM results_view WHERE date = '2017-08-13 00:00:00'",
+    "family": "SELECT * FROM results_view WHERE item_nbr IN (SELECT item_nbr FROM products WHERE family = 'BEVERAGES')",
+    "store_type": "SELECT * FROM results_view WHERE store_nbr IN (SELECT store_nbr FROM stores WHERE type = 'A')",
+}
+SCORED_COLUMNS = ("unit_sales", "actual_unit_sales", "perishable")
 
 
 def run_results(spark: SparkSession, data_dir: str, run_name: str | None = DEFAULT_RUN) -> DataFrame:
@@ -134,10 +141,39 @@ def forecast_error_terms(spark: SparkSession, data_dir: str, run_name: str = DEF
         perishable_weight(F.col("perishable")).alias("weight"))
 
 
+def score_sql_selections(spark: SparkSession, data_dir: str, selections: dict[str, str] | None = None,
+                         store: TableStore | None = None) -> DataFrame:
+    """Weighted RMSLE and row count of whatever forecasts the caller's SQL queries select.
+
+    The queries may read ``results_view`` and all input tables by name, and must return the columns
+    unit_sales, actual_unit_sales and perishable.
+    """
+    store = open_store(spark, store)
+    tables = open_tables(spark, data_dir)
+    publish_results_view(spark, data_dir, store)
+    for name in INPUT_SCHEMAS:
+        if tables.exists(name):
+            store.publish_view(name, f"SELECT * FROM parquet.`{tables.path(name)}`")
+    scores = []
+    for name, query in (DEFAULT_SELECTIONS if selections is None else selections).items():
+        rows = store.sql(query)
+        missing = [c for c in SCORED_COLUMNS if c not in rows.columns]
+        if missing:
+            raise ValueError(f"selection {name!r} lacks the columns {missing}")
+        scores.append(with_error_terms(rows.select(*SCORED_COLUMNS)).agg(*score_aggregates())
+                      .select(F.lit(name).alias("name"), "n_rows", "n_invalid", "score", "score_valid"))
+    none = spark.createDataFrame([], "name string, n_rows bigint, n_invalid bigint, score double, score_valid double")
+    return reduce(DataFrame.unionByName, scores, none)
+
+
+def as_submission(forecasts: DataFrame) -> DataFrame:
+    """``id, unit_sales`` with the forecast as fixed three-decimal text."""
+    return forecasts.select("id", format_fixed("unit_sales", 3).alias("unit_sales"))
+
+
 def submission_lines(forecasts: DataFrame, run_name: str) -> DataFrame:
     """``id, unit_sales`` of a run with the forecast as fixed three-decimal text."""
-    return (forecasts.where(F.col("run_name") == F.lit(run_name))
-            .select("id", format_fixed("unit_sales", 3).alias("unit_sales")))
+    return as_submission(forecasts.where(F.col("run_name") == F.lit(run_name)))
 
 
 def write_submission(lines: DataFrame, path: str, single_file: bool = False) -> None:

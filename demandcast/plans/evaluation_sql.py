@@ -52,3 +52,8 @@ EXPORT_SUBMISSION_SQL = """
 SELECT id, CASE WHEN unit_sales IS NULL OR isnan(unit_sales) THEN ''
                 ELSE printf('%.3f', round(unit_sales, 3)) END AS unit_sales
 FROM submitted_forecasts WHERE run_name = 'dow_weight_by_store'"""
+
+SCORE_SQL_SELECTIONS_SQL = f"WITH {results_cte()} " + " UNION ALL ".join(
+    f"SELECT '{name}' AS name, * FROM ({score_select(f'(SELECT * FROM res WHERE {chosen}) r')})"
+    for name, chosen in [("day", "date = DATE '2017-08-13'"), ("family", "family = 'BEVERAGES'"),
+                         ("store_type", "store_nbr IN (SELECT store_nbr FROM stores WHERE type = 'A')")])

@@ -76,3 +76,27 @@ FROM per_file p LEFT JOIN counts c USING (file_name) LEFT JOIN rel r USING (file
 STREAM_FEED_INGEST_SQL = f"""WITH {JUDGED}
 SELECT DISTINCT file_name, line_no, id, date, store_nbr, item_nbr, unit_sales, onpromotion
 FROM judged WHERE reason IS NULL"""
+
+FEED_QUALITY_SQL = f"""WITH {JUDGED}
+SELECT file_name, n_valid, n_invalid, CASE WHEN n_valid + n_invalid > 0 THEN n_invalid / (n_valid + n_invalid) END AS invalid_share
+FROM (SELECT a.file_name, CAST(count(*) FILTER (WHERE j.line_no IS NOT NULL AND j.reason IS NULL) AS BIGINT) AS n_valid,
+             CAST(count(j.reason) AS BIGINT) AS n_invalid
+      FROM (SELECT DISTINCT file_name, line_no FROM sales_feed) a
+      LEFT JOIN (SELECT DISTINCT file_name, line_no, reason FROM judged) j
+        ON j.file_name = a.file_name AND j.line_no = a.line_no GROUP BY a.file_name)"""
+
+SALES_REVISION_HISTORY_SQL = f"""WITH {JUDGED},
+states AS (
+  SELECT DISTINCT id, '' AS f, date, store_nbr, item_nbr, unit_sales, onpromotion FROM store_sales
+  UNION ALL
+  SELECT id, file_name, date, store_nbr, item_nbr, unit_sales, onpromotion FROM judged WHERE reason IS NULL
+  QUALIFY row_number() OVER (PARTITION BY id, file_name ORDER BY line_no DESC) = 1),
+marked AS (
+  SELECT *, row_number() OVER w = 1 OR date IS DISTINCT FROM lag(date) OVER w
+            OR store_nbr IS DISTINCT FROM lag(store_nbr) OVER w OR item_nbr IS DISTINCT FROM lag(item_nbr) OVER w
+            OR unit_sales IS DISTINCT FROM lag(unit_sales) OVER w
+            OR onpromotion IS DISTINCT FROM lag(onpromotion) OVER w AS begins
+  FROM states WINDOW w AS (PARTITION BY id ORDER BY f))
+SELECT id, CAST(row_number() OVER v AS INTEGER) AS version, nullif(f, '') AS from_file, lead(f) OVER v AS to_file,
+       date, store_nbr, item_nbr, unit_sales, onpromotion
+FROM marked WHERE begins WINDOW v AS (PARTITION BY id ORDER BY f)"""

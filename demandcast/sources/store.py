@@ -107,16 +107,20 @@ class TableStore:
         One partitioned write replaces the per-partition refill loop; the old table's files
         are left where they were.
         """
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
         location = f"{self.root}/{name}/v-{uuid.uuid4().hex[:12]}"
         df.write.mode("errorifexists").partitionBy(*partition_by).parquet(location)
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
         self.spark.sql(f"CREATE TABLE {self.qualified(name)} USING parquet LOCATION '{location}'")
         self.spark.sql(f"MSCK REPAIR TABLE {self.qualified(name)}")
 
     def sql(self, query: str) -> DataFrame:
-        """Run SQL with this store's database as the current one."""
+        """Run SQL that names this store's tables without their database."""
+        before = self.spark.catalog.currentDatabase()
         self.spark.catalog.setCurrentDatabase(self.database)
-        return self.spark.sql(query)
+        try:
+            return self.spark.sql(query)
+        finally:
+            self.spark.catalog.setCurrentDatabase(before)
 
     def create_as(self, name: str, df: DataFrame) -> None:
         """Create a new table from a selection; fails if the table already exists."""

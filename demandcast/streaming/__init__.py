@@ -7,9 +7,9 @@ replayed after a failure overwrites its own load instead of appending twice: eac
 reaches the stored tables exactly once whatever the batching, order or restarts.
 """
 
-from demandcast.streaming.jobs import (stream_feed_ingest, stream_merge_sales_feed, stream_sales_dedup,
-                                       stream_submission_scores, stream_trailing_means,
+from demandcast.streaming.jobs import (stream_feed_ingest, stream_feed_quality, stream_merge_sales_feed,
+                                       stream_sales_dedup, stream_submission_scores, stream_trailing_means,
                                        stream_weekday_weights)
 
-__all__ = ["stream_feed_ingest", "stream_merge_sales_feed", "stream_sales_dedup",
+__all__ = ["stream_feed_ingest", "stream_feed_quality", "stream_merge_sales_feed", "stream_sales_dedup",
            "stream_submission_scores", "stream_trailing_means", "stream_weekday_weights"]

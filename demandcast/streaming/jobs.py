@@ -15,7 +15,7 @@ from demandcast.functions.feed_lines import FIELDS, parse_feed_lines
 from demandcast.operators.feed import merge_by_id
 from demandcast.operators.sales import log_cells
 from demandcast.operators.scoring import combined_scores, partial_sums, results_rows, with_error_terms
-from demandcast.operators.trailing import trailing_means
+from demandcast.operators.trailing import mean_columns, trailing_means
 from demandcast.operators.weights import weights_from_totals
 from demandcast.plans.common import HISTORY_LAST, open_store, open_tables
 from demandcast.session import scratch_path
@@ -142,6 +142,8 @@ def stream_weekday_weights(spark: SparkSession, data_dir: str, store: TableStore
               .groupBy("store_nbr", weekday("date").alias("weekday"))
               .agg(F.sum(F.coalesce(F.col("transactions"), F.lit(0))).cast("bigint").alias("transactions_total")))
 
+    store.create("weekday_weights", weights_from_totals(totals).schema)
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         store.replace("weekday_weights", weights_from_totals(batch))
 
@@ -163,6 +165,8 @@ def stream_trailing_means(spark: SparkSession, data_dir: str, store: TableStore
     rows = (open_tables(spark, data_dir).stream("store_sales", max_files_per_trigger)
             .where(F.col("date") <= F.lit(HISTORY_LAST)))
     store.create("sales_landing", schemas.SALES)
+    store.create("trailing_means", T.StructType([schemas.SALES[c] for c in schemas.SERIES_KEY]
+                                                + [T.StructField(c, T.DoubleType()) for c in mean_columns()]))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         store.append("sales_landing", batch.select(*schemas.SALES_COLUMNS), f"{tag}-{batch_id}")
@@ -189,6 +193,8 @@ def stream_submission_scores(spark: SparkSession, data_dir: str, store: TableSto
     tables = open_tables(spark, data_dir)
     sales, products = tables.store_sales(), tables.products()
     forecasts = tables.stream("submitted_forecasts", max_files_per_trigger)
+    store.create("run_scores", T.StructType.fromDDL(
+        "run_name string, n_rows bigint, n_invalid bigint, score double, score_valid double"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
@@ -206,3 +212,35 @@ def stream_submission_scores(spark: SparkSession, data_dir: str, store: TableSto
 
     run_until_caught_up(forecasts, checkpoint, handle)
     return store.read("run_scores")
+
+
+def stream_feed_quality(spark: SparkSession, data_dir: str, store: TableStore | None = None,
+                        checkpoint: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Count valid and invalid lines of each delivery file while its lines stream in.
+
+    Copies of a line (equal file name and number) are dropped in checkpointed state, whenever they
+    come.  Each batch stores the counts of its new lines as one load named after the batch, and the
+    view ``feed_quality`` sums the loads, so the counts are readable after every batch and a replayed
+    batch counts nothing twice.  Files of header or empty lines only are listed with zeros.
+    """
+    store, checkpoint = _prepare(spark, store, checkpoint, "stream-feed-quality")
+    tag = _tag(checkpoint)
+    lines = open_tables(spark, data_dir).stream("sales_feed", max_files_per_trigger).dropDuplicates(["file_name", "line_no"])
+    store.create("feed_quality_parts", T.StructType.fromDDL("file_name string, n_valid bigint, n_invalid bigint"))
+    store.publish_view("feed_quality", f"""
+        SELECT file_name, n_valid, n_invalid, try_divide(n_invalid, n_valid + n_invalid) AS invalid_share
+        FROM (SELECT file_name, sum(n_valid) AS n_valid, sum(n_invalid) AS n_invalid
+              FROM {store.qualified("feed_quality_parts")} GROUP BY file_name)""")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        judged = parse_feed_lines(batch).select("file_name", F.col("reason").isNull().cast("bigint").alias("valid"),
+                                                F.col("reason").isNotNull().cast("bigint").alias("invalid"))
+        zero = F.lit(0).cast("bigint")
+        files = batch.select("file_name").distinct().select("file_name", zero.alias("valid"), zero.alias("invalid"))
+        store.append("feed_quality_parts", judged.unionByName(files).groupBy("file_name").agg(
+            F.sum("valid").alias("n_valid"), F.sum("invalid").alias("n_invalid")), f"{tag}-{batch_id}")
+        batch.unpersist()
+
+    run_until_caught_up(lines, checkpoint, handle)
+    return store.read("feed_quality")
