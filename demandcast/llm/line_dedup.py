@@ -44,7 +44,7 @@ GROUP_LINES = 256
 #: Edits allowed in the longest text that fits a column.
 MOST_EDITS = 27
 #: Letters whose numbers tell most pairs of lines apart.
-COUNTED = "eanirtos"
+COUNTED = ("eanirtos", "dlcuhmpg")
 
 
 def _let(value: Column, body) -> Column:
@@ -117,6 +117,13 @@ def lines_of(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
             .where(F.col("line") != ""))
 
 
+def plain_lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """``lines_of`` with repeats inside a document, for aggregations that they do not change."""
+    return (docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(-(1 << 63))).alias("id"),
+                        F.explode(F.split(F.col(text_col).cast("string"), "\n")).alias("line"))
+            .select("id", F.trim("line").alias("line")).where(F.col("line") != ""))
+
+
 def _halves(line: Column) -> list[Column]:
     """Keys of a line: two it is filed under, then two to look up; left halves come first.
 
@@ -163,9 +170,12 @@ def _segment_keys(lines: DataFrame) -> DataFrame:
 
 
 def _letter_counts(line: Column) -> Column:
-    """How often each of the COUNTED letters occurs, modulo 256, in the bytes of one number."""
-    counts = [(F.length(line) - F.length(F.replace(line, F.lit(c), F.lit("")))).bitwiseAND(F.lit(255)).cast("long") for c in COUNTED]
-    return reduce(lambda x, y: x.bitwiseOR(y), [F.shiftleft(count, 8 * i) for i, count in enumerate(counts)])
+    """How often each of the COUNTED letters occurs, modulo 256, eight to a number."""
+    def packed(letters: str) -> Column:
+        counts = [(F.length(line) - F.length(F.replace(line, F.lit(c), F.lit("")))).bitwiseAND(F.lit(255)).cast("long") for c in letters]
+        return reduce(lambda x, y: x.bitwiseOR(y), [F.shiftleft(count, 8 * i) for i, count in enumerate(counts)])
+
+    return F.struct(*[packed(letters).alias(letters) for letters in COUNTED])
 
 
 def _may_be_near(one: Column, other: Column) -> Column:
@@ -175,10 +185,11 @@ def _may_be_near(one: Column, other: Column) -> Column:
     """
     edits = F.least(one["edits"], other["edits"])
     change = F.lit(0)
-    for i in range(len(COUNTED)):
-        a, b = (F.shiftright(line["letters"], 8 * i).bitwiseAND(F.lit(255)) for line in (one, other))
-        apart = (a - b).bitwiseAND(F.lit(255))
-        change = change + F.least(apart, 256 - apart)
+    for letters in COUNTED:
+        for i in range(len(letters)):
+            a, b = (F.shiftright(line["letters"][letters], 8 * i).bitwiseAND(F.lit(255)) for line in (one, other))
+            apart = (a - b).bitwiseAND(F.lit(255))
+            change = change + F.least(apart, 256 - apart)
     return (F.abs(one["n"] - other["n"]) <= edits) & (change <= 2 * edits)
 
 
@@ -257,10 +268,11 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     # Large groups: lines within one edit are equal once the right character is left out.
     large = met.where(F.col("n") > PAIRED_LINES).select("line_key", "first_id", "key", "own", "side")
-    met_long = lines_with_common_segments(lines)
+    all_lines = plain_lines(docs, id_col, text_col)
+    met_long = lines_with_common_segments(all_lines)
     wanted = stored(met.select("line_key").union(met_long.select("line_key")).distinct(), "met-lines")
     with broadcast_up_to(docs.sparkSession):
-        texts = stored(lines.select(_hash(F.col("line")).alias("line_key"), "line").join(wanted, "line_key")
+        texts = stored(all_lines.select(_hash(F.col("line")).alias("line_key"), "line").join(wanted, "line_key")
                        .groupBy("line_key").agg(F.first("line").alias("line")), "line-texts")
     n, line = F.length("line"), F.col("line")
     half = F.floor(F.when(F.col("own"), n).otherwise(n - 1) / 2).cast("int")
