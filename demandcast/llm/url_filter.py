@@ -87,7 +87,14 @@ def filter_urls(pages: DataFrame, labels: DataFrame, listed: list[tuple[str, str
                     F.coalesce(verdict, F.when(n_mined > 0, "block").otherwise("allow")).alias("verdict"), n_mined.alias("n_mined")))
 
 
+def page_labels(pages: DataFrame, labels: DataFrame) -> DataFrame:
+    """(page_id, bad) for pages whose document is labelled; its id is the last part of the URL's path."""
+    doc_id = F.regexp_extract("url", r"://[^?#]*/([0-9]+)/?(?:[?#]|$)", 1).try_cast("long")
+    bad = labels.select("doc_id", (F.col("quality") == 0).alias("bad"))
+    return pages.select("page_id", doc_id.alias("doc_id")).join(bad, "doc_id").select("page_id", "bad")
+
+
 def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Verdict on every page's URL; pages whose text is labelled low quality are the bad examples."""
-    labels = corpus_table(spark, data_dir, "labels").select(F.col("doc_id").alias("page_id"), (F.col("quality") == 0).alias("bad"))
-    return filter_urls(corpus_table(spark, data_dir, "pages"), labels)
+    pages = corpus_table(spark, data_dir, "pages")
+    return filter_urls(pages, page_labels(pages, corpus_table(spark, data_dir, "labels")))

@@ -187,6 +187,13 @@ def test_mined_url_rules(spark):
     assert len(found) == 200 and all((r.verdict == "block") == (r.page_id % 4 == 0) for r in found)
 
 
+def test_labels_reach_the_pages_of_their_documents(spark):
+    urls = ["http://a.org/en/7", "http://a.org/en/8?x=1", "http://a.org/9/x", "http://a.org/en/7", None, "http://a.org/" + "9" * 30]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    labels = spark.createDataFrame([(7, 0), (8, 1), (0, 1), (9, 0), (10, None)], "doc_id long, quality int")
+    assert sorted(map(tuple, url_filter.page_labels(pages, labels).collect())) == [(0, True), (1, False), (3, True)]
+
+
 def test_toxicity_on_held_out_labels(spark, data_root):
     folder = os.path.join(data_root, "sf0.1")
     scored = toxicity.document_toxicity(spark, folder)
