@@ -199,12 +199,30 @@ def test_model_comparison_matches_both_forecasts(spark, sf001):
 def test_shared_panels_equal_separate_panels(spark, sf001):
     tables = pca_regression.open_tables(spark, sf001)
     sales, products = tables.store_sales(), tables.products()
-    shared = pca_regression.shared_panel_windows(sales, products, pca_regression.ROLLING_ORIGINS)
-    for panel_ in shared:
-        alone = pca_regression.panel_windows(sales, products, panel_.cutoff)
-        assert (panel_.first, panel_.n_days) == (alone.first, alone.n_days)
-        a = {(r["store_nbr"], r["item_nbr"]): r["log_sales"] for r in panel_.series.collect()}
-        b = {(r["store_nbr"], r["item_nbr"]): r["log_sales"] for r in alone.series.collect()}
-        assert a.keys() == b.keys()
-        for key, values in a.items():
-            assert values == pytest.approx(b[key], abs=1e-12)
+    with pca_regression.shared_panel_windows(sales, products, pca_regression.ROLLING_ORIGINS) as shared:
+        for panel_ in shared:
+            alone = pca_regression.panel_windows(sales, products, panel_.cutoff)
+            assert (panel_.first, panel_.n_days) == (alone.first, alone.n_days)
+            a = {(r["store_nbr"], r["item_nbr"]): r["log_sales"] for r in panel_.series.collect()}
+            b = {(r["store_nbr"], r["item_nbr"]): r["log_sales"] for r in alone.series.collect()}
+            assert a.keys() == b.keys()
+            for key, values in a.items():
+                assert values == pytest.approx(b[key], abs=1e-12)
+            x = np.array(list(b.values()))
+            moments = panel_.day_moments()
+            assert moments.n_series == len(x) == alone.day_moments().n_series
+            assert np.allclose(moments.sums, x.sum(axis=0)) and np.allclose(moments.products, x.T @ x)
+            assert np.allclose(alone.day_moments().products, x.T @ x)
+
+
+@pytest.mark.parametrize("units", [[], [4.0] * 92], ids=["no sales", "equal sales"])
+def test_panels_without_variance(spark, units):
+    first = dt.date(2017, 5, 1)
+    sales = spark.createDataFrame([(i, first + dt.timedelta(days=i), 1, 10, u, False) for i, u in enumerate(units)],
+                                  "id bigint, date date, store_nbr bigint, item_nbr bigint, unit_sales double, onpromotion boolean")
+    products = spark.createDataFrame([(10, "A", 1, 0)], "item_nbr bigint, family string, class int, perishable int")
+    model = pca_regression.fit_model(pca_regression.panel_windows(sales, products))
+    assert model.components.total_variance == 0 and not model.components.variances.any()
+    target = spark.createDataFrame([(dt.date(2017, 8, 1), 1, 10)], "date date, store_nbr bigint, item_nbr bigint")
+    forecast = model.forecast(target).first()["unit_sales"]
+    assert forecast == pytest.approx(4.0) if units else forecast is None
