@@ -235,9 +235,9 @@ def keep_one_of_each_class(docs: DataFrame, **settings) -> DataFrame:
     """
     found = near_duplicates(docs, **settings)
     dropped = stored(found.where("not is_first").select("row_key"), "dropped")
-    keyed = docs.withColumn("_row_key", document_key(settings.get("id_col", "doc_id"), settings.get("text_col", "text")))
-    kept = keyed.join(dropped, keyed["_row_key"] == dropped["row_key"], "left_anti")
-    return kept.dropDuplicates(["_row_key"]).drop("_row_key")
+    key = document_key(settings.get("id_col", "doc_id"), settings.get("text_col", "text"))
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), key.alias("row_key"))
+    return rows.join(dropped, "row_key", "left_anti").dropDuplicates(["row_key"]).select("row.*")
 
 
 def ngram_similarity_join(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -134,7 +134,7 @@ def keep_good_documents(docs: DataFrame, labels: DataFrame, host_col: str = "sou
     ``labels`` (doc_id, quality) trains the classifier.  Without usable labels, and in an empty
     table, nothing is rejected.  A null host or path is a site or section of its own.
     """
-    found = document_evidence(docs, fit_quality(docs, labels))
+    found = stored(document_evidence(docs, fit_quality(docs, labels)), "judged")
     place = _place(F.col(f"row.`{host_col}`"), F.col(f"row.`{path_col}`"))
     priors = site_priors(found.select(*place, "result.evidence"))
     score = posterior(F.col("result.evidence"), F.col("prior"), F.col("base"))
