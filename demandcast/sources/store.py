@@ -1,12 +1,13 @@
 """Stored tables: a catalog namespace whose tables are Parquet folders.
 
-Each table is an external Parquet table in one catalog database.  Two write forms cover the
+Each table is an external Parquet table in one catalog database.  Three write forms cover the
 jobs:
 
 * ``append`` writes the rows into a new sub-folder of the table's current location, named by
   a load id.  Re-running a load with the same id overwrites only its own sub-folder, so a
   retried batch (or a replayed streaming micro-batch) is applied exactly once.  The table is
   declared with ``recursiveFileLookup`` so every load folder is part of it.
+* ``replace_partitions`` does the same as ``replace`` for some parts of a partitioned table.
 * ``replace`` writes the rows to a fresh location and then points the catalog entry at it
   with one metadata change, so readers see either the old or the new table, never a mix.
 
@@ -110,9 +111,28 @@ class TableStore:
         location = f"{self.root}/{name}/v-{uuid.uuid4().hex[:12]}"
         df.write.mode("errorifexists").partitionBy(*partition_by).parquet(location)
         self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
-        self.spark.sql(f"CREATE TABLE {self.qualified(name)} USING parquet LOCATION '{location}'")
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
+        parts = ", ".join(f"`{c}`" for c in partition_by)
+        self.spark.sql(f"CREATE TABLE {self.qualified(name)} ({columns}) USING parquet PARTITIONED BY ({parts}) LOCATION '{location}'")
         self.spark.sql(f"MSCK REPAIR TABLE {self.qualified(name)}")
 
+    def replace_partitions(self, name: str, df: DataFrame, column: str, values: list[int]) -> None:
+        """Replace the partitions ``column`` = ``values`` of a table made by ``rebuild`` with ``df``.
+
+        ``df`` holds rows of these partitions only, and at least one of each.  They are written
+        to a new location and then put in place one by one, so readers see each partition either
+        old or new.  The files of all other partitions are neither read nor written.
+        """
+        if not values:
+            return
+        location = f"{self.root}/{name}/v-{uuid.uuid4().hex[:12]}"
+        df.write.mode("errorifexists").partitionBy(column).parquet(location)
+        for value in values:
+            part, files = f"PARTITION (`{column}` = {int(value)})", f"'{location}/{column}={int(value)}'"
+            self.spark.sql(f"ALTER TABLE {self.qualified(name)} ADD IF NOT EXISTS {part} LOCATION {files}")
+            self.spark.sql(f"ALTER TABLE {self.qualified(name)} {part} SET LOCATION {files}")
+        self.spark.sql(f"REFRESH TABLE {self.qualified(name)}")
+
     def sql(self, query: str) -> DataFrame:
         """Run SQL that names this store's tables without their database."""
         before = self.spark.catalog.currentDatabase()

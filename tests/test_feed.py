@@ -9,6 +9,7 @@ CASES = [
     ("load_sales_feed", feed_sql.LOAD_SALES_FEED_SQL),
     ("quarantine_feed_lines", feed_sql.QUARANTINE_FEED_LINES_SQL),
     ("merge_sales_feed", feed_sql.MERGE_SALES_FEED_SQL),
+    ("upsert_sales_ranges", feed_sql.MERGE_SALES_FEED_SQL),
     ("feed_delivery_summary", feed_sql.FEED_DELIVERY_SUMMARY_SQL),
 ]
 

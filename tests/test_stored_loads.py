@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from demandcast import schemas
-from demandcast.functions.feed_lines import HEADER, parse_feed_lines
+from demandcast.functions.feed_lines import HEADER, parse_feed_lines, valid_feed_rows
 from demandcast.plans import loading
 from demandcast.sources import TableStore
 from demandcast.sources.csv import read_csv_typed
@@ -37,6 +37,31 @@ def test_a_correction_survives_a_run_without_new_files(spark):
     assert [r.unit_sales for r in loading.apply_feed_files(store, _no_sales(spark), feed).collect()] == [99.0]
 
 
+def test_an_upsert_rewrites_only_touched_ranges(spark):
+    store = TableStore.fresh(spark, "ranges")
+    day = dt.date(2017, 8, 1)
+    base = spark.createDataFrame([(i, day, 1, 7, float(i), None) for i in [*range(1, 40), 5]], schemas.SALES)
+
+    def upsert(*lines):
+        fresh = valid_feed_rows(_feed(spark, [("a.csv", n, line) for n, line in enumerate(lines, 2)]))
+        rows = loading.upsert_by_range(store, base, fresh, range_ids=10)
+        files = {(r.id_range, r.file) for r in store.read("sales_by_range").select("id_range", F.input_file_name().alias("file")).collect()}
+        return {r.id: r.unit_sales for r in rows.collect()}, files
+
+    expected = {i: float(i) for i in range(1, 40)}
+    found, first = upsert()
+    assert found == expected
+    found, second = upsert("12,2017-08-01,1,7,50.0,", "55,2017-08-01,1,7,5.0,True", "12,2017-08-01,1,7,60.0,")
+    assert found == expected | {12: 60.0, 55: 5.0}
+    assert {part for part, _ in first ^ second} == {1, 5}
+    assert upsert("12,2017-08-01,1,7,60.0,")[0] == found
+
+
+def test_an_upsert_into_an_empty_history(spark):
+    fresh = valid_feed_rows(_feed(spark, [("a.csv", 2, "1,2017-08-01,1,7,5.0,True")]))
+    assert [r.id for r in loading.upsert_by_range(TableStore.fresh(spark, "ranges"), _no_sales(spark), fresh).collect()] == [1]
+
+
 def test_append_after_another_store_replaced_the_table(spark):
     one = TableStore.fresh(spark, "shared")
     other = TableStore(spark, one.database, one.root)
