@@ -13,24 +13,26 @@ In longer lines, k edits leave one of k + 1 segments as it was, moved by as many
 are edits on either side of it.  Lines that share a segment are candidates.  Each is compared with the
 earliest line of every segment first, which settles whole groups of copies in linear work; only lines
 that no such comparison drops are then compared with all others under their segments, after a look at
-lengths and letter counts.
+lengths and at marks of the characters that stand side by side.
 
 Candidates are verified with a banded edit distance: a bit-parallel one for short lines, and Spark's
 own for longer ones, where it takes a fraction of the time.
 
-All work is on DataFrame expressions.  The shuffles carry hashes; texts are only read again for the
-lines that met another one.
+The shuffles carry hashes; texts are only read again for the lines that met another one.
 """
 
 from __future__ import annotations
 
-import json
-from functools import reduce
+from collections.abc import Iterator
+from functools import lru_cache, reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
-from demandcast.llm.tables import broadcast_up_to, corpus_table, stored
+from demandcast.llm.tables import corpus_table, join_few, stored
 
 MAX_EDITS = 1
 #: Length from which lines may differ by an edit; below it, only exact repeats count.
@@ -43,8 +45,12 @@ PAIRED_LINES = 32
 GROUP_LINES = 256
 #: Edits allowed in the longest text that fits a column.
 MOST_EDITS = 27
-#: Letters whose numbers tell most pairs of lines apart.
-COUNTED = ("eanirtos", "dlcuhmpg")
+#: Columns of the marks that tell most pairs of lines apart.
+MARKS = ("m0", "m1", "m2", "m3")
+#: Lines that a task hashes at once.
+LINES_AT_ONCE = 1000
+#: An odd number, whose powers weigh the characters of a segment.
+HASH_BASE = 0x9E3779B97F4A7C15
 
 
 def _let(value: Column, body) -> Column:
@@ -141,68 +147,125 @@ def allowed_edits(n: Column) -> Column:
     return F.length(F.bin(F.floor(n / (LONG_CHARS // 2)).cast("long")))
 
 
-def _segment_table() -> Column:
-    """For each number of allowed edits, where the segments of such lines begin, and their lengths.
+def _segments(edits: int, barely: bool) -> np.ndarray:
+    """(tag, begin, size, own) of the segments of lines that allow ``edits`` edits.
 
     Segments depend on the allowed edits k only, not on the line's length: those of the first half are
     counted from the line's start, the others (begin < 0) from its end.  Some intact segment i has i
     edits before it and k - i at most behind it, so it has moved by no more than that from the nearer
-    end.  A line is filed under its own segments and looks up the moved ones.  The second list of each
-    k is for lines barely long enough for it, which also look up shorter ones that allow one edit less.
+    end.  A line is filed under its own segments and looks up the moved ones.  Lines barely long enough
+    for k edits also look up shorter ones that allow one edit less.
     """
-    def of_class(k: int, own: bool) -> list[dict]:
+    def of_class(k: int, own: bool) -> list[tuple[int, int, int, bool]]:
         size = (LONG_CHARS // 4 << k) // (k + 1)
-        return [{"tag": k * 32 + i, "begin": (i * size if i <= k - i else -(k + 1 - i) * size) + moved, "size": size, "own": own and moved == 0}
+        return [(k * 32 + i, (i * size if i <= k - i else -(k + 1 - i) * size) + moved, size, own and moved == 0)
                 for i in range(k + 1) for moved in range(-min(i, k - i), min(i, k - i) + 1)]
 
-    lists = [[]] * 4 + [x for k in range(2, MOST_EDITS + 1) for x in (of_class(k, True), of_class(k, True) + of_class(k - 1, False) * (k > 2))]
-    return F.from_json(F.lit(json.dumps(lists)), "array<array<struct<tag int, begin int, size int, own boolean>>>")
+    return np.array(of_class(edits, True) + (of_class(edits - 1, False) if barely and edits > 2 else []))
+
+
+def _code_points(lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The characters of all ``lines``, end to end, and where each line's begin."""
+    texts = [line.decode("utf-8", "replace") for line in lines.cast(pa.binary()).to_pylist()]
+    begins = np.concatenate([[0], np.cumsum([len(t) for t in texts])]).astype(np.int64)
+    return np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32).astype(np.uint64), begins
+
+
+def _mixed(x: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each number."""
+    x = (x ^ (x >> np.uint64(31))) * np.uint64(0x7FB5D329728EA185)
+    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x81DADEF4BC2DD44D)
+    return x ^ (x >> np.uint64(33))
+
+
+@lru_cache(maxsize=1)
+def _powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """2 ** bits powers of HASH_BASE, and of its inverse modulo 2 ** 64."""
+    return tuple(np.cumprod(np.full(1 << bits, base, np.uint64)) for base in (HASH_BASE, pow(HASH_BASE, -1, 1 << 64)))
+
+
+def _hashed_segments(lines: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each segment of each line: the line's index, the segment's key, and whether it is filed there.
+
+    The hash of a segment is the difference of two prefix sums, so it costs the same at any length.
+    """
+    codes, begins = _code_points(lines)
+    powers, inverse = _powers(len(codes).bit_length())
+    sums = np.zeros(len(codes) + 1, np.uint64)
+    np.cumsum(codes * powers[:len(codes)], out=sums[1:])
+    n = np.diff(begins)
+    edits, fewer = (np.frexp(x // (LONG_CHARS // 2))[1] for x in (n, n - np.frexp(n // (LONG_CHARS // 2))[1] + 1))
+    found = []
+    for kind in np.unique(2 * edits + (fewer < edits)).tolist():
+        rows = np.flatnonzero(2 * edits + (fewer < edits) == kind)
+        tag, begin, size, own = _segments(kind // 2, bool(kind % 2)).T
+        start = begins[rows, None] + np.where(begin >= 0, begin, n[rows, None] + begin)
+        # A moved segment may end behind the line.
+        stop = np.minimum(start + size, begins[rows + 1, None])
+        key = _mixed((sums[stop] - sums[start]) * inverse[start] + _mixed(tag.astype(np.uint64)))
+        found.append((np.repeat(rows, len(tag)), key.ravel().view(np.int64), np.tile(own.astype(bool), len(rows))))
+    return tuple(map(np.concatenate, zip(*found)))
 
 
 def _segment_keys(lines: DataFrame) -> DataFrame:
-    """``lines`` (of LONG_CHARS characters or more) once for each segment: key, and own if filed there."""
-    n, edits = F.col("n"), F.col("edits")
-    lines = lines.withColumn("n", F.length("line")).withColumn("edits", allowed_edits(n))
-    barely = F.when(allowed_edits(n - edits + 1) < edits, 1).otherwise(0)
-    cut = lines.select("*", F.inline(F.get(_segment_table(), 2 * edits + barely)))
-    begin = F.when(F.col("begin") >= 0, F.col("begin")).otherwise(n + F.col("begin"))
-    return cut.select(*lines.columns, F.xxhash64("tag", F.substring("line", begin + 1, F.col("size"))).alias("key"), "own")
+    """The other columns of ``lines`` once for each segment of ``line``, with key, and own if filed there.
 
+    Lines must have LONG_CHARS characters or more.
+    """
+    carried = [c for c in lines.columns if c != "line"]
+    schema = StructType([*[lines.schema[c] for c in carried], StructField("key", LongType()), StructField("own", BooleanType())])
 
-def _letter_counts(line: Column) -> Column:
-    """How often each of the COUNTED letters occurs, modulo 256, eight to a number."""
-    def packed(letters: str) -> Column:
-        counts = [(F.length(line) - F.length(F.replace(line, F.lit(c), F.lit("")))).bitwiseAND(F.lit(255)).cast("long") for c in letters]
-        return reduce(lambda x, y: x.bitwiseOR(y), [F.shiftleft(count, 8 * i) for i, count in enumerate(counts)])
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for begin in range(0, batch.num_rows, LINES_AT_ONCE):
+                part = batch.slice(begin, LINES_AT_ONCE)
+                rows, key, own = _hashed_segments(part.column("line"))
+                yield pa.RecordBatch.from_arrays([*[part.column(c).take(pa.array(rows)) for c in carried], pa.array(key), pa.array(own)], schema.names)
 
-    return F.struct(*[packed(letters).alias(letters) for letters in COUNTED])
+    return lines.mapInArrow(run, schema)
 
 
-def _may_be_near(one: Column, other: Column) -> Column:
-    """Whether the lengths (n, edits) and letter counts (letters) of two lines allow them to be near copies.
+def _pair_marks(lines: DataFrame) -> DataFrame:
+    """``lines`` with marks: for 256 classes of neighbouring characters, whether a line holds an odd number.
 
-    An edit changes the length by one at most, and two letter counts by one each.
+    An edit touches two such pairs in the one line and two in the other at most, so the marks of near
+    copies differ in four bits for each edit.
     """
+    schema = StructType([*lines.schema.fields, *[StructField(m, LongType()) for m in MARKS]])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for begin in range(0, batch.num_rows, LINES_AT_ONCE):
+                part = batch.slice(begin, LINES_AT_ONCE)
+                codes, begins = _code_points(part.column("line"))
+                row = np.repeat(np.arange(part.num_rows), np.diff(begins))
+                inner = row[1:] == row[:-1]
+                kind = (_mixed(codes[:-1] * np.uint64(1 << 21) + codes[1:]) >> np.uint64(56)).astype(np.int64)
+                odd = np.bincount((row[:-1] * 256 + kind)[inner], minlength=part.num_rows * 256) % 2
+                marks = np.packbits(odd.astype(bool)).view(np.int64).reshape(-1, 4)
+                yield pa.RecordBatch.from_arrays([*part.columns, *[pa.array(marks[:, i].copy()) for i in range(4)]], schema.names)
+
+    return lines.mapInArrow(run, schema)
+
+
+def _may_be_near(one: Column, other: Column) -> Column:
+    """Whether the lengths (n, edits) and marks of two lines allow them to be near copies."""
     edits = F.least(one["edits"], other["edits"])
-    change = F.lit(0)
-    for letters in COUNTED:
-        for i in range(len(letters)):
-            a, b = (F.shiftright(line["letters"][letters], 8 * i).bitwiseAND(F.lit(255)) for line in (one, other))
-            apart = (a - b).bitwiseAND(F.lit(255))
-            change = change + F.least(apart, 256 - apart)
-    return (F.abs(one["n"] - other["n"]) <= edits) & (change <= 2 * edits)
+    apart = reduce(lambda x, y: x + y, [F.bit_count(one[m].bitwiseXOR(other[m])) for m in MARKS])
+    return (F.abs(one["n"] - other["n"]) <= edits) & (apart <= 4 * edits)
 
 
 def lines_with_common_segments(lines: DataFrame) -> DataFrame:
     """(key, line_key, first_id): long ones of ``lines`` (id, line) that share a segment, by its key."""
     lines = lines.where(F.length("line") >= LONG_CHARS)
-    # Exact copies share all segments; a short hash per line tells them from other lines.
-    filed = _segment_keys(lines.select("line", F.hash("line").alias("h")))
-    shared = filed.groupBy("key").agg(F.min("h").alias("low"), F.max("h").alias("high"), F.max("own").alias("own"))
-    shared = stored(shared.where("low < high and own").select("key"), "segments")
-    with broadcast_up_to(lines.sparkSession):
-        met = _segment_keys(lines).join(shared, "key").select("key", _hash(F.col("line")).alias("line_key"), "id")
-        return stored(met.groupBy("key", "line_key").agg(F.min("id").alias("first_id")), "met-long")
+    # Exact copies share all segments.  The bits of a line's hash and their complements, joined by "or",
+    # are 31 ones if all lines under a key are equal, and more otherwise.
+    h = F.hash("line").bitwiseAND(F.lit((1 << 31) - 1)).cast("long")
+    filed = _segment_keys(lines.select(h.bitwiseOR(F.shiftleft(h.bitwiseXOR(F.lit((1 << 31) - 1)), 31)).alias("bits"), "line"))
+    seen = filed.groupBy("key").agg(F.bit_or(F.when(F.col("own"), F.col("bits").bitwiseOR(F.lit(1 << 62))).otherwise(F.col("bits"))).alias("bits"))
+    shared = stored(seen.where((F.col("bits") >= 1 << 62) & (F.bit_count("bits") > 32)).select("key"), "segments")
+    met = join_few(_segment_keys(lines.select(_hash(F.col("line")).alias("line_key"), "id", "line")), shared, "key")
+    return stored(met.groupBy("key", "line_key").agg(F.min("id").alias("first_id")), "met-long")
 
 
 def near_long_lines(met: DataFrame, texts: DataFrame) -> DataFrame:
@@ -220,10 +283,9 @@ def near_long_lines(met: DataFrame, texts: DataFrame) -> DataFrame:
         return both.where(F.call_function("levenshtein", F.col("a"), F.col("b"), edits) >= 0).select(F.col("later").alias("line_key")).distinct()
 
     n = F.length("line")
-    figures = texts.where(n >= LONG_CHARS).select(
-        "line_key", n.alias("n"), allowed_edits(n).alias("edits"), _letter_counts(F.col("line")).alias("letters"))
+    figures = _pair_marks(texts.where(n >= LONG_CHARS)).select("line_key", n.alias("n"), allowed_edits(n).alias("edits"), *MARKS)
     # The order of these structs is that of the lines.
-    met = stored(met.join(figures, "line_key").select("key", F.struct("first_id", "line_key", "n", "edits", "letters").alias("line")), "candidates")
+    met = stored(met.join(figures, "line_key").select("key", F.struct("first_id", "line_key", "n", "edits", *MARKS).alias("line")), "candidates")
     candidate = _may_be_near(F.col("earlier"), F.col("later")) & (F.col("earlier") < F.col("later"))
     later = met.withColumnRenamed("line", "later")
     groups = met.groupBy("key").agg(F.min("line").alias("first"), F.ceil(F.count(F.lit(1)) / GROUP_LINES).cast("int").alias("parts"))
@@ -255,8 +317,7 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         F.struct(F.col(f"k{i}").alias("key"), F.lit(i < 2).alias("own"), F.lit(i % 2).alias("side")) for i in range(4)]))).where("key is not null")
     shared = filed.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.count_if("own").alias("n_own")).where("n > 1 and n_own > 0")
     shared = stored(shared.select("key", "n"), "halves")
-    with broadcast_up_to(docs.sparkSession):
-        met = stored(filed.join(shared, "key"), "met")
+    met = stored(join_few(filed, shared, "key"), "met")
 
     # Small groups: every pair of which one line at least is filed there.
     member = F.struct("first_id", "line_key", "own")
@@ -271,9 +332,8 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     all_lines = plain_lines(docs, id_col, text_col)
     met_long = lines_with_common_segments(all_lines)
     wanted = stored(met.select("line_key").union(met_long.select("line_key")).distinct(), "met-lines")
-    with broadcast_up_to(docs.sparkSession):
-        texts = stored(all_lines.select(_hash(F.col("line")).alias("line_key"), "line").join(wanted, "line_key")
-                       .groupBy("line_key").agg(F.first("line").alias("line")), "line-texts")
+    texts = stored(join_few(all_lines.select(_hash(F.col("line")).alias("line_key"), "line"), wanted, "line_key")
+                   .groupBy("line_key").agg(F.first("line").alias("line")), "line-texts")
     n, line = F.length("line"), F.col("line")
     half = F.floor(F.when(F.col("own"), n).otherwise(n - 1) / 2).cast("int")
     rest_from = F.when(F.col("side") == 0, half + 1).otherwise(1)
@@ -312,11 +372,10 @@ def mark_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     """
     repeats = stored(repeated_lines(docs, id_col, text_col), "repeats")
     held = lines_of(docs, id_col, text_col).select("id", _hash(F.col("line")).alias("line_key"))
-    with broadcast_up_to(docs.sparkSession):
-        lost = held.join(repeats, "line_key").where("near or id > first_id").groupBy("id").agg(
-            F.collect_set(F.when(~F.col("near"), F.col("line_key"))).alias("exact"),
-            F.collect_set(F.when(F.col("near"), F.col("line_key"))).alias("near"))
-        return stored(lost, "lost")
+    lost = join_few(held, repeats, "line_key").where("near or id > first_id").groupBy("id").agg(
+        F.collect_set(F.when(~F.col("near"), F.col("line_key"))).alias("exact"),
+        F.collect_set(F.when(F.col("near"), F.col("line_key"))).alias("near"))
+    return stored(lost, "lost")
 
 
 def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

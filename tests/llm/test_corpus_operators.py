@@ -14,7 +14,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from demandcast.llm import (byte_bpe, decontamination, fingerprints, line_dedup, ngram_join, personal_data,
-                            quality, token_counts, toxicity, url_filter)
+                            quality, tables, token_counts, toxicity, url_filter)
+from demandcast.llm.tables import stored
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 LOWER = str.maketrans({chr(i): chr(i + 32) for i in range(65, 91)})
@@ -247,3 +248,26 @@ def test_quality_against_labels(spark, data_root):
     assert (rows["keep"] == (rows["label"] == 1)).mean() > 0.95
     docs = table(spark, ODD).withColumns({"source": F.lit(None).cast("string"), "lang": F.lit("en")})
     assert quality.keep_good_documents(docs, labels.limit(0)).count() == len(ODD)
+
+
+def test_join_with_a_large_key_table_drops_strangers_first(spark, monkeypatch):
+    rows = spark.range(40_000).select(F.md5(F.col("id").cast("string")).alias("key"), "id")
+    few = stored(rows.where("id % 20 = 0").select("key"), "few")
+    passed = rows.where(tables._may_hold(few, "key", 2000)(F.xxhash64("key")))
+    assert 2000 <= passed.count() < 2400 and passed.where("id % 20 = 0").count() == 2000
+    monkeypatch.setattr(tables, "FEW_ROWS", 0)
+    assert sorted(r.id for r in tables.join_few(rows, few, "key").collect()) == list(range(0, 40_000, 20))
+
+
+def test_variants_of_a_long_line_are_told_apart_before_they_are_compared(spark):
+    """Lines that differ by two words of the same letters are no candidates; edited copies are."""
+    rng = random.Random(4)
+    words = ["".join(rng.choice("abcdefgh") for _ in range(8)) for _ in range(20)]
+    swapped = [words[1][::-1], words[0][::-1], words[3][::-1], words[2][::-1], *words[4:]]
+    lines = [" ".join(words), " ".join(swapped), " ".join(words)[:-3] + "xy"]
+    n = F.length("line")
+    marked = line_dedup._pair_marks(spark.createDataFrame([(x,) for x in lines], "line string")).select(
+        "line", F.struct(n.alias("n"), line_dedup.allowed_edits(n).alias("edits"), *line_dedup.MARKS).alias("x"))
+    one = marked.where(F.col("line") == lines[0]).select(F.col("x").alias("one"))
+    near = marked.join(one).where(line_dedup._may_be_near(F.col("one"), F.col("x")))
+    assert {r.line for r in near.collect()} == {lines[0], lines[2]}
