@@ -28,8 +28,8 @@ from demandcast.llm.tables import corpus_table
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 #: How the vocabulary's own texts were split into words before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-TEXTS_AT_ONCE = 1000
-KNOWN_PARTS = 250_000
+TEXTS_AT_ONCE = 500
+KNOWN_PARTS = 100_000
 
 
 def read_ranks(rank_file: str) -> dict[bytes, int]:
