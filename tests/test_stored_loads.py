@@ -37,6 +37,20 @@ def test_a_correction_survives_a_run_without_new_files(spark):
     assert [r.unit_sales for r in loading.apply_feed_files(store, _no_sales(spark), feed).collect()] == [99.0]
 
 
+def test_the_number_of_jobs_does_not_grow_with_the_files(spark):
+    """Made-up deliveries of one line each; the last file has a header only."""
+    def jobs(n_files):
+        group = f"deliveries-{n_files}"
+        spark.sparkContext.setJobGroup(group, "feed load")
+        store = TableStore.fresh(spark, "many")
+        feed = _feed(spark, [(f"{i:03}.csv", 2, f"{i},2017-08-01,1,7,5.0,") for i in range(n_files - 1)] + [("last.csv", 1, HEADER)])
+        assert loading.apply_feed_files(store, _no_sales(spark), feed).count() == n_files - 1
+        assert {(r.file_name == "last.csv", r.n_valid, r.n_invalid) for r in store.read("feed_commits").collect()} == {(False, 1, 0), (True, 0, 0)}
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+    assert jobs(24) <= jobs(4) + 4
+
+
 def test_an_upsert_rewrites_only_touched_ranges(spark):
     store = TableStore.fresh(spark, "ranges")
     day = dt.date(2017, 8, 1)
