@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from demandcast import schemas
 from demandcast.functions.feed_lines import HEADER, parse_feed_lines, valid_feed_rows
+from demandcast.operators.sales import distinct_sales
 from demandcast.plans import loading
 from demandcast.sources import TableStore
 from demandcast.sources.csv import read_csv_typed
@@ -71,6 +72,18 @@ def test_an_upsert_rewrites_only_touched_ranges(spark):
     assert upsert("12,2017-08-01,1,7,60.0,")[0] == found
 
 
+def _plan(df, capsys):
+    capsys.readouterr()
+    df.explain()
+    return capsys.readouterr().out
+
+
+def test_copies_are_removed_behind_the_shuffle(spark, capsys):
+    plan = _plan(distinct_sales(_no_sales(spark)), capsys)
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert "Aggregate" not in plan.split("Exchange hashpartitioning")[-1]
+
+
 def test_an_upsert_into_an_empty_history(spark):
     fresh = valid_feed_rows(_feed(spark, [("a.csv", 2, "1,2017-08-01,1,7,5.0,True")]))
     assert [r.id for r in loading.upsert_by_range(TableStore.fresh(spark, "ranges"), _no_sales(spark), fresh).collect()] == [1]
