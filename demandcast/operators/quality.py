@@ -45,7 +45,7 @@ def key_conflicts(sales: DataFrame) -> DataFrame:
                     F.coalesce(differ, F.lit(False)).alias("units_differ")))
 
 
-def late_arrivals(ids: DataFrame, rows_per_bucket: int = ROWS_PER_ID_BUCKET) -> DataFrame:
+def late_arrivals(ids: DataFrame, rows_per_bucket: int = ROWS_PER_ID_BUCKET, stored: DataFrame | None = None) -> DataFrame:
     """Flags ids that arrived late: some row with a smaller id has a later date.
 
     ``ids`` holds one row per id with its date.  A running maximum over the whole table in id
@@ -54,21 +54,28 @@ def late_arrivals(ids: DataFrame, rows_per_bucket: int = ROWS_PER_ID_BUCKET) ->
     so gaps in the id space cannot pile rows into one range).  Each range's maximum date forms
     a small table whose prefix maximum is taken over ranges; the running maximum inside a range
     is a window partitioned by range.  Returns the input columns plus ``late``.
+
+    ``stored`` holds the same ids and dates, maybe several times.  The ranges and their maxima are
+    taken from it, so that ``ids`` is computed once if it is costly.
     """
-    n = ids.count()
+    stored = ids if stored is None else stored
+    n = stored.count()
     if n == 0:
         return ids.withColumn("late", F.lit(False))
     n_buckets = max(int(ids.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-n // rows_per_bucket))
-    cuts = ids.approxQuantile("id", [i / n_buckets for i in range(1, n_buckets)], 1.0 / (4 * n_buckets)) \
+    cuts = stored.approxQuantile("id", [i / n_buckets for i in range(1, n_buckets)], 1.0 / (4 * n_buckets)) \
         if n_buckets > 1 else []
     inner = sorted({float(c) for c in cuts})
-    if inner:
+
+    def in_buckets(rows: DataFrame) -> DataFrame:
+        if not inner:
+            return rows.withColumn("_b", F.lit(0))
         bucketizer = Bucketizer(splits=[-float("inf")] + inner + [float("inf")], inputCol="_idd", outputCol="_bd")
-        bucketed = (bucketizer.transform(ids.withColumn("_idd", F.col("id").cast("double")))
-                    .withColumn("_b", F.col("_bd").cast("int")).drop("_idd", "_bd"))
-    else:
-        bucketed = ids.withColumn("_b", F.lit(0))
-    bucket_max = bucketed.groupBy("_b").agg(F.max("date").alias("_bmax"))
+        return (bucketizer.transform(rows.withColumn("_idd", F.col("id").cast("double")))
+                .withColumn("_b", F.col("_bd").cast("int")).drop("_idd", "_bd"))
+
+    bucketed = in_buckets(ids)
+    bucket_max = in_buckets(stored.select("id", "date")).groupBy("_b").agg(F.max("date").alias("_bmax"))
     before = bucket_max.select(
         "_b", F.max("_bmax").over(Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1))
         .alias("_prior"))
@@ -93,7 +100,7 @@ def sales_profile(sales: DataFrame, products: DataFrame) -> DataFrame:
     ids = (distinct_sales(sales)
            .withColumn("_restated", F.count(F.lit(1)).over(Window.partitionBy(*CELL_KEY)) > 1)
            .join(listed, "item_nbr", "left"))
-    flagged = late_arrivals(ids)
+    flagged = late_arrivals(ids, stored=sales)
     per_store = flagged.groupBy("store_nbr").agg(
         F.count(F.lit(1)).alias("n_ids"),
         F.count(F.when(F.col("_restated"), 1)).alias("n_restated"),

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from demandcast import schemas
 from demandcast.functions.feed_lines import HEADER, parse_feed_lines, valid_feed_rows
+from demandcast.operators.quality import sales_profile
 from demandcast.operators.sales import distinct_sales
 from demandcast.plans import loading
 from demandcast.sources import TableStore
@@ -84,6 +85,15 @@ def test_copies_are_removed_behind_the_shuffle(spark, capsys):
     assert "Aggregate" not in plan.split("Exchange hashpartitioning")[-1]
 
 
+def test_the_sales_profile_finds_the_ids_once(spark, capsys):
+    """Made-up rows: id 2 is late and stored twice."""
+    days = {1: 5, 2: 3, 3: 6}
+    sales = spark.createDataFrame([(i, dt.date(2017, 8, days[i]), 1, 7, 1.0, None) for i in (1, 2, 2, 3)], schemas.SALES)
+    profile = sales_profile(sales, spark.createDataFrame([(7,)], "item_nbr bigint"))
+    assert _plan(profile, capsys).count("Exchange hashpartitioning(id#") == 1
+    assert [(r.n_rows, r.n_ids, r.n_late, r.n_unlisted) for r in profile.collect()] == [(4, 3, 1, 0)]
+
+
 def test_an_upsert_into_an_empty_history(spark):
     fresh = valid_feed_rows(_feed(spark, [("a.csv", 2, "1,2017-08-01,1,7,5.0,True")]))
     assert [r.id for r in loading.upsert_by_range(TableStore.fresh(spark, "ranges"), _no_sales(spark), fresh).collect()] == [1]
