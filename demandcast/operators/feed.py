@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from demandcast.operators.sales import distinct_sales
@@ -11,7 +11,7 @@ from demandcast.schemas import SALES_COLUMNS
 _VALUES = [c for c in SALES_COLUMNS if c != "id"]
 
 
-def merge_by_id(sales: DataFrame, delivered: DataFrame) -> DataFrame:
+def merge_by_id(sales: DataFrame, delivered: DataFrame, parts: dict[str, Column] | None = None) -> DataFrame:
     """One row per id of either input.
 
     An id found in ``delivered`` (valid feed rows with ``file_name`` and ``line_no``) takes the
@@ -20,14 +20,19 @@ def merge_by_id(sales: DataFrame, delivered: DataFrame) -> DataFrame:
     aggregation on id maximises a struct led by the priority (source, file name, line number),
     so copies, restatements and delivery order resolve in a single shuffle.  (Measured against
     a de-duplicate + anti-join form and a ``max_by`` form over a numeric priority: both slower.)
+    As few ids repeat, rows are only combined behind that shuffle; before it, they would spill.
+
+    ``parts`` are columns computed from the id.  The result has them too, and comes divided by them,
+    so that a table partitioned by them is written without another shuffle.
     """
     stored = sales.select(
         "id", F.lit(0).alias("_src"), F.lit(None).cast("string").alias("file_name"),
         F.lit(None).cast("bigint").alias("line_no"), *_VALUES)
     fresh = delivered.select("id", F.lit(1).alias("_src"), "file_name", "line_no", *_VALUES)
     best = F.max(F.struct("_src", "file_name", "line_no", *_VALUES)).alias("_w")
-    return (stored.unionByName(fresh).groupBy("id").agg(best)
-            .select("id", *[F.col(f"_w.{c}").alias(c) for c in _VALUES]))
+    parts = parts or {}
+    return (stored.unionByName(fresh).withColumns(parts).repartition(*(parts or ["id"])).groupBy("id", *parts).agg(best)
+            .select("id", *[F.col(f"_w.{c}").alias(c) for c in _VALUES], *parts))
 
 
 def delivery_summary(feed: DataFrame, judged: DataFrame, sales: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from demandcast import schemas
 from demandcast.functions.feed_lines import HEADER, parse_feed_lines, valid_feed_rows
+from demandcast.operators.feed import merge_by_id
 from demandcast.operators.quality import sales_profile
 from demandcast.operators.sales import distinct_sales
 from demandcast.plans import loading
@@ -85,6 +86,13 @@ def test_copies_are_removed_behind_the_shuffle(spark, capsys):
     assert "Aggregate" not in plan.split("Exchange hashpartitioning")[-1]
 
 
+def test_merged_ranges_need_one_shuffle(spark, capsys):
+    fresh = valid_feed_rows(_feed(spark, [("a.csv", 2, "1,2017-08-01,1,7,5.0,True")]))
+    plan = _plan(merge_by_id(_no_sales(spark), fresh, {"id_range": F.floor(F.col("id") / 10)}), capsys)
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert "Aggregate" not in plan.split("Exchange hashpartitioning")[-1]
+
+
 def test_the_sales_profile_finds_the_ids_once(spark, capsys):
     """Made-up rows: id 2 is late and stored twice."""
     days = {1: 5, 2: 3, 3: 6}
