@@ -49,6 +49,16 @@ def test_wide_table_example(spark, tmp_path):
     assert got[(2, 20)][:2] == [None, None] and got[(2, 20)][2] == pytest.approx(math.log(2))
 
 
+def test_wide_table_moves_the_sales_once(spark, tmp_path, capsys):
+    day, rows = dt.date(2017, 7, 1), [(1, 3.0), (2, 1.0), (2, 1.0), (None, 9.0)]
+    sales = [(i, day, 1, 10, v, None) for i, v in rows] + [(None, day, 1, 20, 5.0, None)]
+    spark.createDataFrame(sales, SALES_SCHEMA).write.parquet(str(tmp_path / "store_sales.parquet"))
+    wide = panel.wide_log_sales(spark, str(tmp_path), day, day)
+    wide.explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
+    assert {r["item_nbr"]: r["2017-07-01"] for r in wide.collect()} == {10: pytest.approx(math.log(2)), 20: None}
+
+
 def test_weekday_weight_example(spark):
     traffic = spark.createDataFrame(
         [(dt.date(2017, 7, 17), 1, 100), (dt.date(2017, 7, 24), 1, 200), (dt.date(2017, 7, 18), 1, 100),
