@@ -146,17 +146,23 @@ def score_sql_selections(spark: SparkSession, data_dir: str, selections: dict[st
     """Weighted RMSLE and row count of whatever forecasts the caller's SQL queries select.
 
     The queries may read ``results_view`` and all input tables by name, and must return the columns
-    unit_sales, actual_unit_sales and perishable.
+    unit_sales, actual_unit_sales and perishable.  The rows of the view are joined and
+    stored once, and all queries read them there.
     """
     store = open_store(spark, store)
     tables = open_tables(spark, data_dir)
-    publish_results_view(spark, data_dir, store)
+    store.replace("results_rows", publish_results_view(spark, data_dir, store))
     for name in INPUT_SCHEMAS:
         if tables.exists(name):
             store.publish_view(name, f"SELECT * FROM parquet.`{tables.path(name)}`")
+    selections = DEFAULT_SELECTIONS if selections is None else selections
+    store.publish_view("results_view", f"SELECT * FROM {store.qualified('results_rows')}")
+    try:
+        selected = {name: store.sql(query) for name, query in selections.items()}
+    finally:  # the view follows the input tables again
+        publish_results_view(spark, data_dir, store)
     scores = []
-    for name, query in (DEFAULT_SELECTIONS if selections is None else selections).items():
-        rows = store.sql(query)
+    for name, rows in selected.items():
         missing = [c for c in SCORED_COLUMNS if c not in rows.columns]
         if missing:
             raise ValueError(f"selection {name!r} lacks the columns {missing}")

@@ -105,6 +105,15 @@ def test_selections_need_the_scored_columns(spark, sf001):
     assert spark.catalog.currentDatabase() == "default"
 
 
+def test_selections_share_the_joined_results(spark, sf001):
+    store = TableStore.fresh(spark, "selections")
+    scores = evaluation.score_sql_selections(spark, sf001, {
+        "all": "SELECT * FROM results_view", "none": "SELECT * FROM results_view WHERE false"}, store)
+    assert not [f for f in scores.inputFiles() if "store_sales" in f]
+    assert {r["name"]: r["n_rows"] for r in scores.collect()} == {"all": store.read("results_view").count(), "none": 0}
+    assert [f for f in store.read("results_view").inputFiles() if "store_sales" in f]
+
+
 @pytest.mark.parametrize("job", [streaming.stream_weekday_weights, streaming.stream_trailing_means,
                                  streaming.stream_submission_scores, streaming.stream_feed_quality])
 def test_streams_without_files_give_empty_tables(spark, tmp_path, job):
