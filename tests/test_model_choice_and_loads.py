@@ -114,6 +114,13 @@ def test_selections_share_the_joined_results(spark, sf001):
     assert [f for f in store.read("results_view").inputFiles() if "store_sales" in f]
 
 
+def test_profile_counts_values_dealt_out_to_tasks(spark):
+    values = [0.0, -0.0, float("nan"), float("nan"), None, *map(float, range(1, 50)), 1.0]
+    rows = spark.createDataFrame([(v, 1) for v in values], "x double, y int")
+    got = [tuple(r) for r in setup.column_profile(rows, "t", values_per_task=10).collect()]
+    assert sorted(got) == [("t", "x", 55, 1, 51), ("t", "y", 55, 0, 1)]
+
+
 @pytest.mark.parametrize("job", [streaming.stream_weekday_weights, streaming.stream_trailing_means,
                                  streaming.stream_submission_scores, streaming.stream_feed_quality])
 def test_streams_without_files_give_empty_tables(spark, tmp_path, job):
