@@ -183,6 +183,15 @@ def test_projected_scores_are_loadings_times_windows(spark, sf001):
             assert np.allclose(r["scores"], want, atol=1e-9)
 
 
+def test_windows_are_projected_in_batches(spark, capsys):
+    fitted = pca.Components(np.array([[1.0, 0.0], [0.5, 2.0]]), np.ones(2), np.zeros(2), 2.0)
+    rows = spark.createDataFrame([(1, [1.0, 2.0]), (2, None), (3, [0.0, 1.0])], "i int, history array<double>")
+    scored = pca.project(rows, fitted)
+    assert {r["i"]: r["scores"] for r in scored.collect()} == {1: [1.0, 4.5], 2: None, 3: [0.0, 2.0]}
+    scored.explain()
+    assert "lambdafunction" not in capsys.readouterr().out
+
+
 def test_model_comparison_matches_both_forecasts(spark, sf001):
     from demandcast.plans import moving_average
     both = {r["id"]: r for r in pca_regression.forecast_requests_compare_models(spark, sf001).collect()}
