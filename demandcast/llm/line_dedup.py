@@ -117,14 +117,7 @@ def _hash(text: Column) -> Column:
 
 
 def lines_of(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """(id, line): the distinct lines of each document that aren't empty, without outer spaces."""
-    lines = F.array_distinct(F.transform(F.split(F.coalesce(F.col(text_col).cast("string"), F.lit("")), "\n"), lambda x: F.trim(x)))
-    return (docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(-(1 << 63))).alias("id"), F.explode(lines).alias("line"))
-            .where(F.col("line") != ""))
-
-
-def plain_lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """``lines_of`` with repeats inside a document, for aggregations that they do not change."""
+    """(id, line): the lines of each document that aren't empty, without outer spaces; repeats stay."""
     return (docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(-(1 << 63))).alias("id"),
                         F.explode(F.split(F.col(text_col).cast("string"), "\n")).alias("line"))
             .select("id", F.trim("line").alias("line")).where(F.col("line") != ""))
@@ -288,10 +281,12 @@ def near_long_lines(met: DataFrame, texts: DataFrame) -> DataFrame:
     met = stored(met.join(figures, "line_key").select("key", F.struct("first_id", "line_key", "n", "edits", *MARKS).alias("line")), "candidates")
     candidate = _may_be_near(F.col("earlier"), F.col("later")) & (F.col("earlier") < F.col("later"))
     later = met.withColumnRenamed("line", "later")
-    groups = met.groupBy("key").agg(F.min("line").alias("first"), F.ceil(F.count(F.lit(1)) / GROUP_LINES).cast("int").alias("parts"))
+    groups = met.groupBy("key").agg(F.min("line").alias("first"), F.count(F.lit(1)).alias("n_lines"), F.ceil(F.count(F.lit(1)) / GROUP_LINES).cast("int").alias("parts"))
     near = stored(verified(later.join(groups.withColumnRenamed("first", "earlier"), "key").where(candidate)), "near-first")
 
-    # The open lines of a large group are dealt over several tasks, each with all earlier lines.
+    # Groups of two are settled.  The open lines of a large group are dealt over several tasks, each
+    # with all earlier lines.
+    groups = groups.where("n_lines > 2")
     rest = later.join(near, F.col("later.line_key") == near["line_key"], "left_anti").join(groups, "key").select(
         "key", F.pmod(F.hash("later.line_key"), "parts").alias("part"), "later")
     others = met.withColumnRenamed("line", "earlier").join(groups, "key").where("earlier != first").select(
@@ -307,10 +302,10 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     line is a near copy, so that the line isn't wanted even there.  A line is earlier if its
     first id is less, or, in the same document, its hash.
     """
-    lines = lines_of(docs, id_col, text_col)
-    keyed = lines.select(_hash(F.col("line")).alias("line_key"), "id",
-                         *[F.when(F.length("line").between(MIN_CHARS, LONG_CHARS), key).alias(f"k{i}") for i, key in enumerate(_halves(F.col("line")))])
-    firsts = stored(keyed.groupBy("line_key").agg(F.min("id").alias("first_id"), F.count(F.lit(1)).alias("n_docs"),
+    all_lines = lines_of(docs, id_col, text_col)
+    keyed = all_lines.select(_hash(F.col("line")).alias("line_key"), "id",
+                             *[F.when(F.length("line").between(MIN_CHARS, LONG_CHARS), key).alias(f"k{i}") for i, key in enumerate(_halves(F.col("line")))])
+    firsts = stored(keyed.groupBy("line_key").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id"),
                                                   *[F.min(f"k{i}").alias(f"k{i}") for i in range(4)]), "lines")
 
     filed = firsts.select("line_key", "first_id", F.inline(F.array(*[
@@ -329,7 +324,6 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     # Large groups: lines within one edit are equal once the right character is left out.
     large = met.where(F.col("n") > PAIRED_LINES).select("line_key", "first_id", "key", "own", "side")
-    all_lines = plain_lines(docs, id_col, text_col)
     met_long = lines_with_common_segments(all_lines)
     wanted = stored(met.select("line_key").union(met_long.select("line_key")).distinct(), "met-lines")
     texts = stored(join_few(all_lines.select(_hash(F.col("line")).alias("line_key"), "line"), wanted, "line_key")
@@ -361,7 +355,7 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             .join(texts.select(F.col("line_key").alias("later"), F.col("line").alias("b")), "later"))
     near = both.where(edit_distance_within(F.col("a"), F.col("b"), MAX_EDITS)).select(F.col("later").alias("line_key"))
     near = near.union(near_long_lines(met_long, texts)).distinct()
-    return (firsts.join(near.withColumn("near", F.lit(True)), "line_key", "left").where("near or n_docs > 1")
+    return (firsts.join(near.withColumn("near", F.lit(True)), "line_key", "left").where("near or last_id > first_id")
             .select("line_key", "first_id", F.coalesce("near", F.lit(False)).alias("near")))
 
 
@@ -390,12 +384,13 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     rows = docs.select(F.struct("*").alias("row"), F.coalesce(F.col(id_col).cast("long"), F.lit(-(1 << 63))).alias("id"),
                        F.split(F.coalesce(F.col(text_col).cast("string"), F.lit("")), "\n").alias("lines"))
     none = F.array().cast("array<binary>")
-    rows = rows.join(lost, "id", "left").withColumns({"exact": F.coalesce("exact", none), "near": F.coalesce("near", none)})
+    rows = rows.join(lost, "id", "left").withColumns({"exact": F.coalesce("exact", none), "near": F.coalesce("near", none),
+                                                      "trimmed": F.transform("lines", lambda x: F.trim(x))})
     judged = F.transform("lines", lambda x, i: F.struct(
         x.alias("line"), F.when(F.trim(x) == "", 0)
         .when(F.array_contains("near", _hash(F.trim(x))), 2)
         .when(F.array_contains("exact", _hash(F.trim(x))), 1)
-        .when(F.array_position(F.transform("lines", lambda x: F.trim(x)), F.trim(x)) <= i, 1).otherwise(0).alias("why")))
+        .when(F.array_position("trimmed", F.get("trimmed", i)) <= i, 1).otherwise(0).alias("why")))
     rows = rows.withColumn("judged", judged)
     text = F.array_join(F.transform(F.filter("judged", lambda x: x["why"] == 0), lambda x: x["line"]), "\n")
     return rows.select("row", F.struct(
