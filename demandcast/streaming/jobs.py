@@ -13,7 +13,7 @@ from demandcast import schemas
 from demandcast.functions.calendar import weekday
 from demandcast.functions.feed_lines import FIELDS, parse_feed_lines
 from demandcast.operators.feed import merge_by_id
-from demandcast.operators.sales import log_cells
+from demandcast.operators.sales import distinct_sales, log_cells
 from demandcast.operators.scoring import combined_scores, partial_sums, results_rows, with_error_terms
 from demandcast.operators.trailing import mean_columns, trailing_means
 from demandcast.operators.weights import weights_from_totals
@@ -114,15 +114,28 @@ def stream_merge_sales_feed(spark: SparkSession, data_dir: str, store: TableStor
 
 def stream_sales_dedup(spark: SparkSession, data_dir: str, store: TableStore | None = None,
                        checkpoint: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Pass each sales id on once; the set of seen ids is checkpointed state, so no row is
-    dropped for lateness and a restart emits no id twice."""
+    """Pass each sales id on once; the seen ids are stored in the checkpoint folder, so no row is
+    dropped for lateness and a restart emits no id twice.
+
+    A batch loses its own copies behind a shuffle and known ids in an anti join.  Both can spill to
+    disk, so executors never hold all seen ids in memory.  A replayed batch looks only at the ids
+    of batches before it.
+    """
     store, checkpoint = _prepare(spark, store, checkpoint, "stream-sales-dedup")
     tag = _tag(checkpoint)
-    rows = open_tables(spark, data_dir).stream("store_sales", max_files_per_trigger).dropDuplicates(["id"])
+    rows = open_tables(spark, data_dir).stream("store_sales", max_files_per_trigger)
+    seen_ids = f"{checkpoint}/seen-ids"
     store.create("sales_dedup", schemas.SALES)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        store.append("sales_dedup", batch.select(*schemas.SALES_COLUMNS), f"{tag}-{batch_id}")
+        new = distinct_sales(batch.select(*schemas.SALES_COLUMNS))
+        if batch_id > 0:
+            seen = (batch.sparkSession.read.schema("seen_id bigint, batch_id bigint").parquet(seen_ids)
+                    .where(F.col("batch_id") < batch_id))
+            new = new.join(seen, F.col("id").eqNullSafe(F.col("seen_id")), "left_anti")
+        load = store.append("sales_dedup", new, f"{tag}-{batch_id}")
+        (store.read_load("sales_dedup", load).select(F.col("id").alias("seen_id"))
+         .write.mode("append").parquet(f"{seen_ids}/batch_id={batch_id}"))
 
     run_until_caught_up(rows, checkpoint, handle)
     return store.read("sales_dedup")

@@ -58,3 +58,19 @@ def test_batches_and_restart_match_batch(spark, sf001, split_data, name, streame
     shutil.copy(held_back, target)
     final = job(spark, split_data, store=store, checkpoint=checkpoint, max_files_per_trigger=1)
     assert_same_rows(final, sf001, query)
+
+
+def test_seen_ids_are_stored_and_a_replayed_batch_passes_again(spark, sf001, split_data):
+    """The ids seen so far are files, not state in memory; a batch whose commit was lost runs again."""
+    _split(spark, split_data, "store_sales", 3)
+    store, checkpoint = TableStore.fresh(spark, "streamtest"), scratch_path(spark, "test-seen-ids")
+    folder = checkpoint.removeprefix("file:")
+    run = lambda: streaming.stream_sales_dedup(spark, split_data, store=store, checkpoint=checkpoint, max_files_per_trigger=1)
+    rows = run().count()
+    assert not os.path.exists(f"{folder}/state")
+    for name in ("1", ".1.crc"):
+        os.remove(f"{folder}/commits/{name}")
+    again = run()
+    assert again.count() == again.select("id").distinct().count() == rows
+    seen = spark.read.parquet(f"{folder}/seen-ids")
+    assert seen.select("seen_id").distinct().count() == rows
