load_sales_feed: read each delivery line once per check

Symptom: load_sales_feed spends nearly all its CPU on selecting valid and invalid delivery lines.
Evidence: Spark moves the filter on the reason below the parsed fields and writes them out at each use, so one filter split and cleaned a line dozens of times; its three stages took 89 CPU seconds for 408,394 lines.
Fix: each field and each check is one pattern on the raw field, so the moved filter stays small; values and reasons are unchanged.
Effect: at 1 GB of input CPU 1915 -> 400 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 64 -> 13 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 11187 -> 1195 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.99 -> 0.99 GB, longest task 268 -> 32 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 2112 -> 383 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 74 -> 15 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -15,6 +15,10 @@ A delivery line is one text line of a CSV file whose header is
 The first failing check names the line's reason, in the order field_count, id, date,
 store_nbr, item_nbr, unit_sales, onpromotion.  All checks are built-in expressions, so parsing
 runs inside generated code on the executors.
+
+Spark moves a filter on the reason below the columns it is made of and writes their expressions
+out wherever they are used.  So each value and check reads the line only once; otherwise selecting
+valid lines would split every line dozens of times.
 """
 
 from __future__ import annotations
@@ -26,26 +30,27 @@ from pyspark.sql import functions as F
 HEADER = "id,date,store_nbr,item_nbr,unit_sales,onpromotion"
 FIELDS = ["id", "date", "store_nbr", "item_nbr", "unit_sales", "onpromotion"]
 
-_INTEGER = r"^[+-]?[0-9]+\z"
-_DAY = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( 00:00:00)?\z"
-_DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)\z"
+_INTEGER = r"[+-]?[0-9]+"
+_DAY = r"[0-9]{4}-[0-9]{2}-[0-9]{2}(?: 00:00:00)?"
+_DECIMAL = r"[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)"
+_FLAG = r"(?i:true|false)"
+_ANY = r"(?s:.*?)"
 
 
-def _field(parts: Column, i: int) -> Column:
-    raw = F.trim(F.get(parts, i))
-    quoted = (F.length(raw) >= 2) & raw.startswith('"') & raw.endswith('"')
-    return F.when(quoted, raw.substr(F.lit(2), F.length(raw) - 2)).otherwise(raw)
+def _field(name: str) -> Column:
+    """The raw text of a field in a line of six; the last one ends with the carriage return."""
+    return F.substring_index(F.substring_index("line", ",", FIELDS.index(name) + 1), ",", -1)
 
 
-def _integer(text: Column) -> Column:
-    return F.when(text.rlike(_INTEGER), text.try_cast("bigint"))
+def _rule(name: str, content: str) -> str:
+    """Pattern of a raw field: ``content`` (group 2), maybe in double quotes, between spaces."""
+    end = r"\r?\z" if name == FIELDS[-1] else r"\z"
+    return rf'^ *("?)({content})\1 *{end}'
 
 
-def _day(text: Column) -> Column:
-    day_text = F.substring(text, 1, 10)
-    parsed = F.try_to_date(day_text, "yyyy-MM-dd")
-    exact = F.date_format(parsed, "yyyy-MM-dd") == day_text
-    return F.when(text.rlike(_DAY) & exact, parsed)
+def _value(name: str, content: str) -> Column:
+    """The content of a field, or an empty text if it isn't like ``content``."""
+    return F.regexp_extract(_field(name), _rule(name, content), 2)
 
 
 def parse_feed_lines(feed: DataFrame) -> DataFrame:
@@ -54,42 +59,23 @@ def parse_feed_lines(feed: DataFrame) -> DataFrame:
     Returns ``file_name, line_no, line`` plus the six typed fields and ``reason``: NULL for a
     valid line, else the first failing check.  Empty and header lines are dropped.
     """
-    text = F.regexp_replace(F.col("line"), r"\r\z", "")
-    judged = (feed
-              .withColumn("_text", text)
-              .where((F.col("_text") != "") & (F.col("_text") != HEADER))
-              .withColumn("_parts", F.split(F.col("_text"), ",", -1)))
-    fields = {name: _field(F.col("_parts"), i) for i, name in enumerate(FIELDS)}
-    judged = judged.select(
-        "file_name", "line_no", "line",
-        (F.size("_parts") == 6).alias("_six"),
-        *[fields[name].alias(f"_f_{name}") for name in FIELDS])
-    f = {name: F.col(f"_f_{name}") for name in FIELDS}
-    id_ = _integer(f["id"])
-    day = _day(f["date"])
-    store = _integer(f["store_nbr"])
-    item = _integer(f["item_nbr"])
-    units_ok = (f["unit_sales"] == "") | f["unit_sales"].rlike(_DECIMAL)
-    units = F.when(f["unit_sales"] != "", f["unit_sales"].try_cast("double"))
-    promo_text = F.lower(f["onpromotion"])
-    promo_ok = promo_text.isin("", "true", "false")
-    promo = F.when(promo_text == "true", F.lit(True)).when(promo_text == "false", F.lit(False))
-    reason = (F.when(~F.col("_six"), F.lit("field_count"))
-              .when(id_.isNull(), F.lit("id"))
-              .when(day.isNull(), F.lit("date"))
-              .when(store.isNull(), F.lit("store_nbr"))
-              .when(item.isNull(), F.lit("item_nbr"))
-              .when(~units_ok | (units.isNull() & (f["unit_sales"] != "")), F.lit("unit_sales"))
-              .when(~promo_ok, F.lit("onpromotion")))
-    return judged.select(
-        "file_name", "line_no", "line",
-        F.when(F.col("_six"), id_).alias("id"),
-        F.when(F.col("_six"), day).alias("date"),
-        F.when(F.col("_six"), store).alias("store_nbr"),
-        F.when(F.col("_six"), item).alias("item_nbr"),
-        F.when(F.col("_six"), units).alias("unit_sales"),
-        F.when(F.col("_six"), promo).alias("onpromotion"),
-        reason.alias("reason"))
+    six = F.size(F.split("line", ",", -1)) == len(FIELDS)
+    values = {
+        "id": _value("id", _INTEGER).try_cast("bigint"),
+        "date": F.substring(_value("date", _DAY), 1, 10).try_cast("date"),
+        "store_nbr": _value("store_nbr", _INTEGER).try_cast("bigint"),
+        "item_nbr": _value("item_nbr", _INTEGER).try_cast("bigint"),
+        "unit_sales": _value("unit_sales", _ANY).try_cast("double"),
+        "onpromotion": _value("onpromotion", _FLAG).try_cast("boolean")}
+    reason = F.when(~six, F.lit("field_count"))
+    for name in ("id", "date", "store_nbr", "item_nbr"):
+        reason = reason.when(values[name].isNull(), F.lit(name))
+    for name, content in (("unit_sales", _DECIMAL), ("onpromotion", _FLAG)):
+        reason = reason.when(~_field(name).rlike(_rule(name, f"(?:{content})?")), F.lit(name))
+    return (feed.where(~F.col("line").isin("", "\r", HEADER, HEADER + "\r"))
+            .select("file_name", "line_no", "line",
+                    *[F.when(six, value).alias(name) for name, value in values.items()],
+                    reason.alias("reason")))
 
 
 def valid_feed_rows(feed: DataFrame) -> DataFrame:

@@ -1,6 +1,9 @@
+import datetime as dt
+import re
+
 import pytest
 
-from demandcast.functions.feed_lines import parse_feed_lines
+from demandcast.functions.feed_lines import invalid_feed_lines, parse_feed_lines, valid_feed_rows
 from demandcast.plans import feed_sql, loading
 from demandcast.sources import TableStore
 from tests.compare import assert_same_rows
@@ -58,6 +61,32 @@ def test_line_rules(spark):
     assert got[15]["reason"] is None and got[15]["id"] == 11 and got[15]["unit_sales"] == -2.0
 
 
+def test_fields_are_cleaned_once_and_judged_exactly(spark):
+    # Made-up delivery lines with odd quotes, spaces and line ends.
+    good, day = "1,2017-08-01,44,10,7.0,True", dt.date(2017, 8, 1)
+    cases = {
+        good + "\r\r": "onpromotion", good + "\n": "onpromotion", good + " \r": None,
+        '"1" , "2017-08-01",44,10,"","FALSE"\r': None, '" 1",2017-08-01,44,10,,': "id",
+        '""1"",2017-08-01,44,10,,': "id", '1,2017-08-01,44\r,10,,': "store_nbr", '1,2017-08-01,\t44,10,,': "store_nbr",
+        "1,2017-08-01 00:00:01,44,10,,": "date", "1,2017-08-01,44,9223372036854775808,,": "item_nbr",
+        "1,2017-08-01,44,10,1e5,": "unit_sales", '1,2017-08-01,44,10,",': "unit_sales", ",,,,,": "id", ",": "field_count"}
+    lines = [("f", i, line) for i, line in enumerate(cases)] + [("f", 99, None)]
+    feed = spark.createDataFrame(lines, "file_name string, line_no bigint, line string")
+    got = {r["line"]: r for r in parse_feed_lines(feed).collect()}
+    assert {line: r["reason"] for line, r in got.items()} == cases
+    # An invalid line keeps the fields that can be read.
+    assert got["1,2017-08-01,44,10,1e5,"][3:9] == (1, day, 44, 10, 1e5, None)
+    assert got[","][3:9] == (None,) * 6
+
+
+@pytest.mark.parametrize("select", [valid_feed_rows, invalid_feed_lines])
+def test_selecting_lines_does_not_repeat_the_parsing(spark, select):
+    feed = spark.createDataFrame([("f", 1, "1,2017-08-01,44,10,7.0,True")], "file_name string, line_no bigint, line string")
+    plan = select(feed)._jdf.queryExecution().optimizedPlan().toString()
+    # Six fields and eight checks, and a few mentions as a column.
+    assert len(re.findall(r"\bline#", plan)) <= 30
+
+
 def test_incremental_load_restarts_to_the_merge(spark, data_root):
     data_dir = f"{data_root}/odd"
     tables = loading.open_tables(spark, data_dir)
