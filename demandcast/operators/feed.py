@@ -37,14 +37,15 @@ def merge_by_id(sales: DataFrame, delivered: DataFrame, parts: dict[str, Column]
 
 def delivery_summary(feed: DataFrame, judged: DataFrame, sales: DataFrame) -> DataFrame:
     """Per delivery file: lines, deliveries, valid and invalid lines, carriage returns, and
-    how the ids of its valid lines relate to the stored sales (new, replayed or restated)."""
+    how the ids of its valid lines relate to the stored sales (new, replayed or restated).
+
+    Valid lines are counted with their ids; the other judged lines are invalid, so that no further
+    pass over the lines has to find out which ones are."""
     per_file = feed.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("n_lines"),
         F.count(F.when(F.col("line_no") == 1, 1)).alias("n_deliveries"),
         F.max(F.col("line").endswith("\r")).alias("has_cr"))
-    counts = judged.groupBy("file_name").agg(
-        F.count(F.when(F.col("reason").isNull(), 1)).alias("n_valid"),
-        F.count(F.when(F.col("reason").isNotNull(), 1)).alias("n_invalid"))
+    counts = judged.groupBy("file_name").agg(F.count(F.lit(1)).alias("_judged"))
     valid = judged.where(F.col("reason").isNull()).select("file_name", *SALES_COLUMNS)
     stored = distinct_sales(sales.join(valid.select("id").distinct(), "id", "left_semi")) \
         .select("id", *[F.col(c).alias(f"_s_{c}") for c in _VALUES], F.lit(True).alias("_present"))
@@ -52,16 +53,19 @@ def delivery_summary(feed: DataFrame, judged: DataFrame, sales: DataFrame) -> Da
     for c in _VALUES:
         same = same & F.col(c).eqNullSafe(F.col(f"_s_{c}"))
     per_id = (valid.join(stored, "id", "left")
-              .groupBy("file_name", "id").agg(F.max("_present").alias("_present"),
+              .groupBy("file_name", "id").agg(F.count(F.lit(1)).alias("_lines"),
+                                              F.max("_present").alias("_present"),
                                               F.min(same).alias("_same")))
     relation = per_id.groupBy("file_name").agg(
+        F.sum("_lines").alias("n_valid"),
         F.count(F.when(F.col("_present").isNull(), 1)).alias("n_new"),
         F.count(F.when(F.col("_present") & F.col("_same"), 1)).alias("n_replayed"),
         F.count(F.when(F.col("_present") & ~F.col("_same"), 1)).alias("n_restated"))
     out = per_file.join(counts, "file_name", "left").join(relation, "file_name", "left")
     zero = F.lit(0).cast("bigint")
+    n_valid = F.coalesce("n_valid", zero)
     return out.select(
         "file_name", "n_lines", "n_deliveries",
-        F.coalesce("n_valid", zero).alias("n_valid"), F.coalesce("n_invalid", zero).alias("n_invalid"),
+        n_valid.alias("n_valid"), (F.coalesce("_judged", zero) - n_valid).alias("n_invalid"),
         "has_cr", F.coalesce("n_new", zero).alias("n_new"),
         F.coalesce("n_replayed", zero).alias("n_replayed"), F.coalesce("n_restated", zero).alias("n_restated"))

@@ -3,8 +3,10 @@ import re
 
 import pytest
 
-from demandcast.functions.feed_lines import invalid_feed_lines, parse_feed_lines, valid_feed_rows
+from demandcast.functions.feed_lines import HEADER, invalid_feed_lines, parse_feed_lines, valid_feed_rows
+from demandcast.operators.feed import delivery_summary
 from demandcast.plans import feed_sql, loading
+from demandcast.schemas import SALES
 from demandcast.sources import TableStore
 from tests.compare import assert_same_rows
 
@@ -87,6 +89,22 @@ def test_selecting_lines_does_not_repeat_the_parsing(spark, select):
     assert len(re.findall(r"\bline#", plan)) <= 30
 
 
+def test_delivery_summary_parses_lines_twice_at_most(spark):
+    # Made-up deliveries: a file of a header only, one without valid lines, and one with repeated lines.
+    replayed, restated, new = "1,2017-08-01,44,10,7.0,True", "2,2017-08-01,44,11,9.0,", "3,2017-08-01,44,12,1.0,"
+    files = {"header": [HEADER + "\r"], "bad": [HEADER, "", "x", "x"], "good": [replayed, replayed, restated, new, "y"]}
+    lines = [(name, i, line) for name, file in files.items() for i, line in enumerate(file, 1)]
+    feed = spark.createDataFrame(lines, "file_name string, line_no bigint, line string")
+    day = dt.date(2017, 8, 1)
+    sales = spark.createDataFrame([(1, day, 44, 10, 7.0, True)] * 2 + [(2, day, 44, 11, 8.0, None)], SALES)
+    summary = delivery_summary(feed, parse_feed_lines(feed), sales)
+    assert {tuple(r) for r in summary.collect()} == {
+        ("header", 1, 1, 0, 0, True, 0, 0, 0), ("bad", 4, 1, 0, 2, False, 0, 0, 0), ("good", 5, 1, 4, 1, False, 1, 1, 1)}
+    # The last rule of a line is checked for the ids to look up and for the lines to compare.
+    plan = summary._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("(?:(?i:true|false))?") == 2
+
+
 def test_incremental_load_restarts_to_the_merge(spark, data_root):
     data_dir = f"{data_root}/odd"
     tables = loading.open_tables(spark, data_dir)
