sales_quality_report: find late ids by day instead of sorting all sales

Symptom: sales_quality_report spills to disk while it looks for ids that arrived late.
Evidence: all distinct sales were shuffled by id range and sorted for a running maximum date; a task held up to 470 MB there and 74 MB were spilled for 0.08 GB of input.
Fix: an id is late if it is greater than the first id of all later days, so a table with one row per day is joined to the sales; the third shuffle, its sort, the row count and the quantiles are gone.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2107 -> 955 s, shuffle 8.33 -> 6.01 GB, spill 0.00 -> 0.00 GB, read 1.49 -> 1.15 GB, longest task 18 -> 12 s, peak JVM execution memory of a task 1074 -> 336 MB; at 6 GB of input CPU 10856 -> 6800 s, shuffle 50.33 -> 38.05 GB, spill 47.76 -> 0.00 GB, read 8.95 -> 6.92 GB, longest task 32 -> 33 s, peak JVM execution memory of a task 1544 -> 483 MB; with hot keys, at 1 GB of input CPU 1797 -> 1328 s, shuffle 8.18 -> 5.83 GB, spill 0.00 -> 0.00 GB, read 1.48 -> 1.14 GB, longest task 14 -> 17 s, peak JVM execution memory of a task 1074 -> 371 MB.

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -10,9 +9,8 @@ from demandcast.operators.sales import distinct_sales
 from demandcast.operators.sizing import broadcast_if_small
 from demandcast.schemas import CELL_KEY
 
-# Most rows per id range when ordering the whole table by load sequence.  There are at least as
-# many ranges as shuffle partitions, so all cores take part however small the table is.
-ROWS_PER_ID_BUCKET = 1_000_000
+# The id that a row without one is taken to have: it was loaded before all others.
+FIRST_ID = -2**63
 
 
 def values_differ(c: Column) -> Column:
@@ -45,46 +43,24 @@ def key_conflicts(sales: DataFrame) -> DataFrame:
                     F.coalesce(differ, F.lit(False)).alias("units_differ")))
 
 
-def late_arrivals(ids: DataFrame, rows_per_bucket: int = ROWS_PER_ID_BUCKET, stored: DataFrame | None = None) -> DataFrame:
+def late_arrivals(ids: DataFrame, rows_per_bucket: int | None = None, stored: DataFrame | None = None) -> DataFrame:
     """Flags ids that arrived late: some row with a smaller id has a later date.
 
-    ``ids`` holds one row per id with its date.  A running maximum over the whole table in id
-    order would run in one task, so ids are cut into contiguous id ranges of about
-    ``rows_per_bucket`` rows each, bounded by approximate quantiles of the ids (computed once,
-    so gaps in the id space cannot pile rows into one range).  Each range's maximum date forms
-    a small table whose prefix maximum is taken over ranges; the running maximum inside a range
-    is a window partitioned by range.  Returns the input columns plus ``late``.
+    ``ids`` holds one row per id with its date.  An id is late if it is greater than the first id
+    of all later days.  That id is found for each day from the smallest ids of the days, a table
+    that grows with the calendar and not with the sales, so the rows are neither sorted nor moved.
+    Returns the input columns plus ``late``.
 
-    ``stored`` holds the same ids and dates, maybe several times.  The ranges and their maxima are
-    taken from it, so that ``ids`` is computed once if it is costly.
+    ``stored`` holds the same ids and dates, maybe several times.  The days are taken from it, so
+    that ``ids`` is computed once if it is costly.  ``rows_per_bucket`` has no effect; it is still
+    accepted, as earlier versions cut the ids into ranges.
     """
     stored = ids if stored is None else stored
-    n = stored.count()
-    if n == 0:
-        return ids.withColumn("late", F.lit(False))
-    n_buckets = max(int(ids.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-n // rows_per_bucket))
-    cuts = stored.approxQuantile("id", [i / n_buckets for i in range(1, n_buckets)], 1.0 / (4 * n_buckets)) \
-        if n_buckets > 1 else []
-    inner = sorted({float(c) for c in cuts})
-
-    def in_buckets(rows: DataFrame) -> DataFrame:
-        if not inner:
-            return rows.withColumn("_b", F.lit(0))
-        bucketizer = Bucketizer(splits=[-float("inf")] + inner + [float("inf")], inputCol="_idd", outputCol="_bd")
-        return (bucketizer.transform(rows.withColumn("_idd", F.col("id").cast("double")))
-                .withColumn("_b", F.col("_bd").cast("int")).drop("_idd", "_bd"))
-
-    bucketed = in_buckets(ids)
-    bucket_max = in_buckets(stored.select("id", "date")).groupBy("_b").agg(F.max("date").alias("_bmax"))
-    before = bucket_max.select(
-        "_b", F.max("_bmax").over(Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1))
-        .alias("_prior"))
-    inside = F.max("date").over(Window.partitionBy("_b").orderBy("id")
-                                .rangeBetween(Window.unboundedPreceding, -1))
-    flagged = bucketed.join(F.broadcast(before), "_b", "left").withColumn("_inside", inside)
-    latest_before = F.greatest(F.col("_prior"), F.col("_inside"))
-    return (flagged.withColumn("late", F.coalesce(F.col("date") < latest_before, F.lit(False)))
-            .drop("_b", "_prior", "_inside"))
+    days = stored.groupBy("date").agg(F.min(F.coalesce("id", F.lit(FIRST_ID))).alias("_first"))
+    later_days = Window.orderBy(F.desc_nulls_last("date")).rowsBetween(Window.unboundedPreceding, -1)
+    days = days.select("date", F.min("_first").over(later_days).alias("_first_later"))
+    late = F.coalesce(F.col("id") > F.col("_first_later"), F.lit(False))
+    return ids.join(F.broadcast(days), "date", "left").select(*ids.columns, late.alias("late"))
 
 
 def sales_profile(sales: DataFrame, products: DataFrame) -> DataFrame:
@@ -93,7 +69,7 @@ def sales_profile(sales: DataFrame, products: DataFrame) -> DataFrame:
 
     The distinct ids are flagged in place, without joining flags back: restatements with a
     count over the cell, unlisted items with a broadcast semi-flag of the catalog, late
-    arrivals through the id ranges of :func:`late_arrivals`; one aggregation per store follows.
+    arrivals through the days of :func:`late_arrivals`; one aggregation per store follows.
     """
     rows = sales.groupBy("store_nbr").agg(F.count(F.lit(1)).alias("n_rows"))
     listed = broadcast_if_small(products.select("item_nbr").distinct().withColumn("_listed", F.lit(True)))

@@ -1,6 +1,7 @@
 """Stored tables stay complete and current; delivery lines follow the field rules exactly."""
 
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from demandcast import schemas
 from demandcast.functions.feed_lines import HEADER, parse_feed_lines, valid_feed_rows
 from demandcast.operators.feed import merge_by_id
-from demandcast.operators.quality import sales_profile
+from demandcast.operators.quality import late_arrivals, sales_profile
 from demandcast.operators.sales import distinct_sales
 from demandcast.plans import loading
 from demandcast.sources import TableStore
@@ -102,6 +103,18 @@ def test_the_sales_profile_finds_the_ids_once(spark, capsys):
     assert [(r.n_rows, r.n_ids, r.n_late, r.n_unlisted) for r in profile.collect()] == [(4, 3, 1, 0)]
 
 
+def test_late_ids_are_found_without_moving_the_sales(spark, capsys):
+    """Made-up rows: ids 2 and 4 are late; a row without an id counts as the first, one without a day is never late."""
+    days = {1: 5, 2: 3, 3: 6, 4: 5, 5: None, 6: 6}
+    ids = [(i, day and dt.date(2017, 8, day)) for i, day in days.items()]
+    late = late_arrivals(spark.createDataFrame(ids, "id bigint, date date"))
+    assert late.columns == ["id", "date", "late"]
+    assert {r.id for r in late.collect() if r.late} == {2, 4}
+    assert set(re.findall(r"hashpartitioning\((\w+)", _plan(late, capsys))) == {"date"}
+    without_id = late_arrivals(spark.createDataFrame([*ids, (None, dt.date(2017, 8, 6))], "id bigint, date date"))
+    assert {r.id for r in without_id.collect() if r.late} == {1, 2, 4}
+
+
 def test_an_upsert_into_an_empty_history(spark):
     fresh = valid_feed_rows(_feed(spark, [("a.csv", 2, "1,2017-08-01,1,7,5.0,True")]))
     assert [r.id for r in loading.upsert_by_range(TableStore.fresh(spark, "ranges"), _no_sales(spark), fresh).collect()] == [1]
