sales_quality_report: remove copies of sales by sorting, not with hash tables

Symptom: removing copies takes the most memory in sales_quality_report, and it would spill first as the sales grow.
Evidence: behind the shuffle by id, dropDuplicates fills two hash tables with all ids of a task; a task held 470 MB for 1.4 million rows.
Fix: the rows of a task are sorted by id and the first of each id is kept; still one shuffle, and the same rows.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2107 -> 955 s, shuffle 8.33 -> 6.01 GB, spill 0.00 -> 0.00 GB, read 1.49 -> 1.15 GB, longest task 18 -> 12 s, peak JVM execution memory of a task 1074 -> 336 MB; at 6 GB of input CPU 10856 -> 6800 s, shuffle 50.33 -> 38.05 GB, spill 47.76 -> 0.00 GB, read 8.95 -> 6.92 GB, longest task 32 -> 33 s, peak JVM execution memory of a task 1544 -> 483 MB; with hot keys, at 1 GB of input CPU 1797 -> 1328 s, shuffle 8.18 -> 5.83 GB, spill 0.00 -> 0.00 GB, read 1.48 -> 1.14 GB, longest task 14 -> 17 s, peak JVM execution memory of a task 1074 -> 371 MB.

@@ -7,15 +7,15 @@ Two kinds of repeated rows occur in a sales history:
 * restatements: a later row with another id for the same (date, store, item) cell.  Where a
   model needs one value per cell, the row with the greatest id (the latest load) wins.
 
-Both reductions are single hash aggregations, so Spark combines map-side before shuffling and
-a hot store or item never lands in one task.
+Copies are removed after one shuffle by id.  Restatements are resolved by a hash aggregation, which
+Spark combines map-side before shuffling.  So a hot store or item never lands in one task.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from demandcast.functions.scaling import clip_negative, clean_units, to_log_scale
@@ -26,9 +26,11 @@ def distinct_sales(sales: DataFrame) -> DataFrame:
     """One row per sales id; copies of an id are identical, so any one of them is kept.
 
     Few ids repeat, so combining rows before the shuffle would only fill memory and spill to disk.
-    The rows are brought together first and reduced where they arrive.
+    The rows are brought together first and reduced where they arrive.  There they are sorted, which
+    takes less memory than the two hash tables of all ids that ``dropDuplicates`` would fill.
     """
-    return sales.repartition("id").dropDuplicates(["id"])
+    copy = F.row_number().over(Window.partitionBy("id").orderBy("id"))
+    return sales.repartition("id").withColumn("_copy", copy).where(F.col("_copy") == 1).drop("_copy")
 
 
 def cell_winners(sales: DataFrame, value_columns: tuple[str, ...] = ("unit_sales",)) -> DataFrame:

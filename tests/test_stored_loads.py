@@ -87,6 +87,15 @@ def test_copies_are_removed_behind_the_shuffle(spark, capsys):
     assert "Aggregate" not in plan.split("Exchange hashpartitioning")[-1]
 
 
+def test_copies_are_removed_without_hash_tables_of_all_ids(spark, capsys):
+    """Made-up rows: id 1 is stored three times, and two equal rows have no id."""
+    first, other, none = (1, dt.date(2017, 8, 1), 1, 7, 1.0, None), (2, dt.date(2017, 8, 1), 1, 7, None, True), (None,) * 6
+    sales = distinct_sales(spark.createDataFrame([first, other, first, none, first, none], schemas.SALES))
+    assert "Aggregate" not in _plan(sales, capsys)
+    assert sales.columns == schemas.SALES_COLUMNS
+    assert sorted(map(tuple, sales.collect()), key=repr) == sorted([first, other, none], key=repr)
+
+
 def test_merged_ranges_need_one_shuffle(spark, capsys):
     fresh = valid_feed_rows(_feed(spark, [("a.csv", 2, "1,2017-08-01,1,7,5.0,True")]))
     plan = _plan(merge_by_id(_no_sales(spark), fresh, {"id_range": F.floor(F.col("id") / 10)}), capsys)
